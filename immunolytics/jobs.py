@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import coverage, logistics, safety, staffing, tracing
+from immunolytics.plans import (approximate, coverage, incremental, logistics, quality, safety, staffing,
+                                 tracing)
 from immunolytics.registry import Registry
 from immunolytics.session import ensure_checkpoint_dir, new_run_dir
 from immunolytics.sources.sinks import replace_table
@@ -232,3 +233,93 @@ def staff_contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_transport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.station_transport_clusters(_reg(spark, data_dir))
+
+
+# Quality
+def clean_diagnosis_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes unusable rows to a reject table and kept rows as the typed diagnosis table; returns the kept rows."""
+    reg = _reg(spark, data_dir)
+    kept, rejected = quality.split_diagnoses(reg["diagnosis"])
+    run = new_run_dir(spark, "clean-diagnosis-dates")
+    rejected.write.parquet(f"{run}/diagnosis_rejected")
+    return replace_table(kept.select("ssno", "symptom", "date").distinct(), f"{run}/diagnosis")
+
+
+def conform_vaccine_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conform_vaccine_types(_reg(spark, data_dir))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_reg(spark, data_dir))
+
+
+def check_unique_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique_phone(_reg(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_reg(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_reg(spark, data_dir))
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_domains(_reg(spark, data_dir))
+
+
+def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_lengths(_reg(spark, data_dir))
+
+
+def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validates and, when clean, publishes the typed tables under a fresh folder; returns the violations."""
+    return quality.load_registry(_reg(spark, data_dir), new_run_dir(spark, "load-registry"))
+
+
+# Incremental loads and stored layouts
+def append_new_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.append_new_doses(_reg(spark, data_dir), f"{new_run_dir(spark, 'append-doses')}/vaccinated")
+
+
+def append_new_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.append_new_diagnoses(_reg(spark, data_dir),
+                                            f"{new_run_dir(spark, 'append-diagnoses')}/diagnosis")
+
+
+def store_doses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.store_doses_by_month(_reg(spark, data_dir),
+                                            f"{new_run_dir(spark, 'doses-by-month')}/vaccinated")
+
+
+def number_dose_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the numbered records and returns the stored table."""
+    result = incremental.number_dose_records(_reg(spark, data_dir))
+    return replace_table(result, f"{new_run_dir(spark, 'number-doses')}/vaccinated_numbered")
+
+
+def merge_batch_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.merge_batch_locations(_reg(spark, data_dir),
+                                             f"{new_run_dir(spark, 'batch-locations')}/batch_location")
+
+
+# Approximate and sampled answers
+def approx_people_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_people_by_station(_reg(spark, data_dir))
+
+
+def approx_dose_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_dose_gap_quantiles(_reg(spark, data_dir))
+
+
+def approx_station_median_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_station_median_age(_reg(spark, data_dir))
+
+
+def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.busiest_stations(_reg(spark, data_dir))
+
+
+def sample_dose_audit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return approximate.sample_dose_audit(_reg(spark, data_dir), seed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -12,3 +13,25 @@ def replace_table(df: DataFrame, location: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
     return df.sparkSession.read.parquet(location)
+
+
+def read_table_or_empty(spark, location: str, schema: str):
+    """The Parquet table at ``location``, or an empty frame of ``schema`` when nothing is stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except Exception as err:  # a missing path is reported as an analysis error
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def write_load(df: DataFrame, location: str, load_id: str, partition_by: list[str] | None = None) -> None:
+    """Append ``df`` to the table at ``location`` as load ``load_id`` in one commit.
+
+    The rows land in the partition ``_load=<load_id>``; with dynamic partition
+    overwrite, running the same load again after a stop replaces only that
+    load's partition, so no row is appended twice.
+    """
+    (df.withColumn("_load", F.lit(load_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_load", *(partition_by or [])).parquet(location))
