@@ -9,6 +9,8 @@ stored table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from immunolytics.plans import (approximate, coverage, incremental, logistics, quality, safety, staffing,
@@ -16,6 +18,9 @@ from immunolytics.plans import (approximate, coverage, incremental, logistics, q
 from immunolytics.registry import Registry
 from immunolytics.session import ensure_checkpoint_dir, new_run_dir
 from immunolytics.sources.sinks import replace_table
+from immunolytics.streaming import diagnoses as sdiag
+from immunolytics.streaming import doses as sdoses
+from immunolytics.streaming.common import END_OF_INPUT, end_of_input, table_stream
 
 
 def _reg(spark: SparkSession, data_dir: str) -> Registry:
@@ -323,3 +328,65 @@ def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_dose_audit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return approximate.sample_dose_audit(_reg(spark, data_dir), seed)
+
+
+def late_dose_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_dose_records(_reg(spark, data_dir))
+
+
+# Streaming: each job streams the raw table files from the folder into a fresh
+# run folder, runs until the available records are consumed, and returns what
+# the stream stored.
+def _dose_end(spark: SparkSession, run: str) -> DataFrame:
+    return end_of_input(spark, f"{run}/_input", "vaccinated", date=dt.date(9999, 11, 1), entered_at=END_OF_INPUT)
+
+
+def stream_dose_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    _reg(spark, data_dir)
+    return sdoses.dedup_doses(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "dose-dedup"))
+
+
+def stream_daily_station_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    _reg(spark, data_dir)
+    run = new_run_dir(spark, "daily-station-doses")
+    return sdoses.daily_station_doses(table_stream(spark, data_dir, "vaccinated"), _dose_end(spark, run), run)
+
+
+def stream_hourly_recording(spark: SparkSession, data_dir: str) -> DataFrame:
+    _reg(spark, data_dir)
+    run = new_run_dir(spark, "hourly-recording")
+    return sdoses.hourly_recording(table_stream(spark, data_dir, "vaccinated"), _dose_end(spark, run), run)
+
+
+def stream_station_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    _reg(spark, data_dir)
+    run = new_run_dir(spark, "activity-sessions")
+    return sdoses.station_activity_sessions(table_stream(spark, data_dir, "vaccinated"), _dose_end(spark, run), run)
+
+
+def stream_patient_dose_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    _reg(spark, data_dir)
+    return sdoses.patient_dose_state(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "dose-state"))
+
+
+def stream_dose_type_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = _reg(spark, data_dir)
+    return sdoses.dose_type_enrichment(table_stream(spark, data_dir, "vaccinated"), reg,
+                                       new_run_dir(spark, "dose-enrichment"))
+
+
+def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = _reg(spark, data_dir)
+    return sdiag.critical_alerts(table_stream(spark, data_dir, "diagnosis"), reg, new_run_dir(spark, "alerts"))
+
+
+def stream_diagnosis_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = _reg(spark, data_dir)
+    return sdiag.diagnosis_quarantine(table_stream(spark, data_dir, "diagnosis"), reg,
+                                      new_run_dir(spark, "diagnosis-quarantine"))
+
+
+def stream_weekly_symptom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    _reg(spark, data_dir)
+    return sdiag.weekly_symptom_counts(table_stream(spark, data_dir, "diagnosis"),
+                                       new_run_dir(spark, "weekly-symptoms"))

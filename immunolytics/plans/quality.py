@@ -306,3 +306,18 @@ def published_tables(spark, target: str) -> dict[str, DataFrame]:
     manifests = [json.loads(r[0]) for r in spark.read.text(f"{target}/_published/*").collect()]
     newest = max(manifests, key=lambda m: m["attempt"])
     return {t: spark.read.parquet(f"{newest['attempt']}/{t}") for t in newest["tables"]}
+
+
+def late_dose_records(reg: Registry) -> DataFrame:
+    """Dose records entered at or after midnight starting date + 8 days, with the delay in days."""
+    v = reg["vaccinated"]
+    closes = F.to_timestamp(F.date_add("date", 8)).cast("timestamp_ntz")
+    return (v.filter(F.col("entered_at") >= closes)
+            .select("date", "station", "ssno", "entered_at",
+                    F.datediff(F.to_date("entered_at"), F.col("date")).alias("delay_days")))
+
+
+LATE_DOSE_RECORDS_SQL = """
+SELECT date, station, ssno, entered_at, CAST(CAST(entered_at AS DATE) - date AS INTEGER) AS delay_days
+FROM vaccinated WHERE entered_at >= CAST(date + 8 AS TIMESTAMP)
+"""

@@ -72,3 +72,24 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/immunolytics-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, for jobs that run Python code in tasks.
+
+    On a cluster the package is deployed with the job (installed on the
+    executors, or passed with ``--py-files``). In local mode it is zipped once
+    per application and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="immunolytics-pyfiles-"), "immunolytics"),
+                                  "zip", root_dir=os.path.dirname(package_dir), base_dir="immunolytics")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -1,0 +1 @@
+"""Structured Streaming jobs over registry records as they arrive."""
