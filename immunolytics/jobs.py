@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import (approximate, coverage, incremental, logistics, quality, safety, staffing,
+from immunolytics.plans import (approximate, coverage, incremental, logistics, models, quality, report, safety,
+                                 staffing,
                                  tracing)
 from immunolytics.registry import Registry
 from immunolytics.session import ensure_checkpoint_dir, new_run_dir
@@ -390,3 +391,27 @@ def stream_weekly_symptom_counts(spark: SparkSession, data_dir: str) -> DataFram
     _reg(spark, data_dir)
     return sdiag.weekly_symptom_counts(table_stream(spark, data_dir, "diagnosis"),
                                        new_run_dir(spark, "weekly-symptoms"))
+
+
+# Learned estimates
+def post_dose_symptom_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the fitted model and held-out metrics beside the scores; returns the stored scores."""
+    run = new_run_dir(spark, "symptom-model")
+    scores = models.post_dose_symptom_model(_reg(spark, data_dir), f"{run}/model", f"{run}/metrics")
+    return replace_table(scores, f"{run}/scores")
+
+
+def station_dose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.station_dose_forecast(_reg(spark, data_dir))
+
+
+def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.station_profile_clusters(_reg(spark, data_dir))
+
+
+def reserve_by_station_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.reserve_by_station_model(_reg(spark, data_dir))
+
+
+def programme_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.programme_report_run(_reg(spark, data_dir), new_run_dir(spark, "programme-reports"))

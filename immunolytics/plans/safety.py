@@ -176,26 +176,32 @@ SYMPTOM_FREQUENCY_LABELS_SQL = (f"SELECT name, criticality, {_label_sql('V01')},
                                 f"{_label_sql('V03')} FROM ({SYMPTOM_RATES_SQL})")
 
 
-def post_dose_window_rates(reg: Registry, days: int = 14) -> DataFrame:
-    """Share of each type's doses followed by a given symptom 1 to ``days`` days later.
+def followed_within(dose_days: DataFrame, diagnoses: DataFrame, days: int) -> DataFrame:
+    """Distinct (ssno, date, symptom): dose days followed by that symptom 1 to ``days`` days later.
 
     A range join made into an equi-join: diagnoses are bucketed by ``days``-long
     spans of their date and each dose day looks only in the two spans its
     window can touch, so a patient's rows are compared only within one window.
-    Hits are found per (ssno, dose date, symptom) and then weighted by the
-    typed dose rows on that day.
     """
-    per_day = reg.typed_doses().groupBy("ssno", "date", "type").agg(F.count("*").alias("w"))
     e = F.unix_date(F.col("date"))
-    dose_days = (per_day.select("ssno", "date").distinct()
-                 .withColumn("_e", e)
-                 .withColumn("_b", F.explode(F.array_distinct(F.array(
-                     F.floor((F.col("_e") + 1) / days), F.floor((F.col("_e") + days) / days))))))
-    diag = (reg.diagnoses().select("ssno", "symptom", F.unix_date("date").alias("_de"))
+    starts = (dose_days.select("ssno", "date").distinct().withColumn("_e", e)
+              .withColumn("_b", F.explode(F.array_distinct(F.array(
+                  F.floor((F.col("_e") + 1) / days), F.floor((F.col("_e") + days) / days))))))
+    diag = (diagnoses.select("ssno", "symptom", F.unix_date("date").alias("_de"))
             .withColumn("_b", F.floor(F.col("_de") / days)))
-    hits = (dose_days.join(diag, ["ssno", "_b"])
+    return (starts.join(diag, ["ssno", "_b"])
             .filter((F.col("_de") >= F.col("_e") + 1) & (F.col("_de") <= F.col("_e") + days))
             .select("ssno", "date", "symptom").distinct())
+
+
+def post_dose_window_rates(reg: Registry, days: int = 14) -> DataFrame:
+    """Share of each type's doses followed by a given symptom 1 to ``days`` days later.
+
+    Hits are found per (ssno, dose date, symptom) with a bucketed range join
+    and then weighted by the typed dose rows on that day.
+    """
+    per_day = reg.typed_doses().groupBy("ssno", "date", "type").agg(F.count("*").alias("w"))
+    hits = followed_within(per_day, reg.diagnoses(), days)
     hit_doses = (hits.join(per_day, ["ssno", "date"]).groupBy("type", "symptom")
                  .agg(F.sum("w").alias("doses_hit")))
     return (hit_doses.join(doses_by_type(reg), "type")
