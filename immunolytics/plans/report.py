@@ -71,6 +71,10 @@ def programme_report_run(reg: Registry, target: str) -> DataFrame:
     problems = schema_problems(reg)
     if problems:
         raise ValueError(f"raw tables do not match their declared schemas: {', '.join(problems)}")
+    # The shared frames feed most reports; keep them for the length of the run.
+    shared = [reg.doses(), reg.dose_days(), reg.typed_doses(), reg.diagnoses(), reg.session_dose_counts()]
+    for frame in shared:
+        frame.persist()
     counts = []
     for name, build in REPORTS.items():
         location = f"{target}/{name}"
@@ -81,6 +85,8 @@ def programme_report_run(reg: Registry, target: str) -> DataFrame:
         if name == "patient_status":
             stored.createOrReplaceTempView("patientstatus")
         counts.append(stored.select(F.lit(name).alias("report"), F.lit(1).alias("_one")))
+    for frame in shared:
+        frame.unpersist()
     return reduce(DataFrame.unionByName, counts).groupBy("report").agg(F.count("_one").alias("rows")) \
         .unionByName(spark.createDataFrame([(n, 0) for n in REPORTS], "report string, rows long")) \
         .groupBy("report").agg(F.sum("rows").alias("rows"))

@@ -136,18 +136,17 @@ def symptom_rates(reg: Registry, types: Sequence[str] = DEFAULT_TYPES) -> DataFr
     """For every symptom row, later diagnoses per dose of each chosen type, one column per type.
 
     0 when the pair was never observed; NULL when the type has no doses. A rate
-    can exceed 1. Each type's dose count is a scalar subquery.
+    can exceed 1. The dose count per type is one scalar subquery holding a map
+    from type to count (one entry per vaccine type), computed once.
     """
     types = list(types)
     counts = post_dose_symptom_counts(reg).filter(F.col("type").isin(types))
     wide = counts.groupBy("symptom").pivot("type", types).agg(F.first("count"))
-    per_type = doses_by_type(reg)
+    doses = (doses_by_type(reg).filter(F.col("type").isin(types))
+             .select(F.map_from_entries(F.collect_list(F.struct("type", "count")))).scalar())
     joined = reg["symptom"].select("name", "criticality").join(
         wide.withColumnRenamed("symptom", "name"), "name", "left")
-    cols = []
-    for t in types:
-        doses = per_type.filter(F.col("type") == t).select("count").scalar()
-        cols.append(F.when(doses.isNotNull(), F.coalesce(F.col(f"`{t}`"), F.lit(0)) / doses).alias(t))
+    cols = [F.when(doses[t].isNotNull(), F.coalesce(F.col(f"`{t}`"), F.lit(0)) / doses[t]).alias(t) for t in types]
     return joined.select("name", "criticality", *cols)
 
 
