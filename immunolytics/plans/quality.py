@@ -249,6 +249,9 @@ CHECK_LENGTHS_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
 
 STORED_LENGTHS = {**MAX_LENGTHS, "vaccine": {**MAX_LENGTHS["vaccine"], "criticaltemp": 20}}
 
+# The growing dated tables are stored in one folder per month, so date filters skip whole folders.
+MONTH_PARTITIONED = {"vaccinated": "date", "vaccination": "date", "diagnosis": "date"}
+
 
 def violation_summary(tables: Tables) -> DataFrame:
     """(tbl, rule, col, n) over conformed tables: rows breaking each rule, n >= 1.
@@ -294,7 +297,11 @@ def load_registry(reg: Registry, target: str) -> DataFrame:
     rejected.write.mode("errorifexists").parquet(f"{attempt}/rejected/diagnosis")
     if not rows:
         for t in TABLES:
-            typed[t].write.mode("errorifexists").parquet(f"{attempt}/{t}")
+            if t in MONTH_PARTITIONED:
+                (typed[t].withColumn("month", F.trunc(MONTH_PARTITIONED[t], "month")).write.mode("errorifexists")
+                 .partitionBy("month").parquet(f"{attempt}/{t}"))
+            else:
+                typed[t].write.mode("errorifexists").parquet(f"{attempt}/{t}")
         manifest = json.dumps({"attempt": attempt, "tables": list(TABLES)})
         spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.mode("errorifexists").text(
             f"{target}/_published/{attempt.rsplit('/', 1)[1]}")
@@ -305,7 +312,8 @@ def published_tables(spark, target: str) -> dict[str, DataFrame]:
     """The tables of the newest attempt published by `load_registry` under ``target``."""
     manifests = [json.loads(r[0]) for r in spark.read.text(f"{target}/_published/*").collect()]
     newest = max(manifests, key=lambda m: m["attempt"])
-    return {t: spark.read.parquet(f"{newest['attempt']}/{t}") for t in newest["tables"]}
+    return {t: spark.read.parquet(f"{newest['attempt']}/{t}").select(*STORED_SCHEMAS[t].fieldNames())
+            for t in newest["tables"]}
 
 
 def late_dose_records(reg: Registry) -> DataFrame:

@@ -26,12 +26,14 @@ class Registry:
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Registry":
-        """Read ``<path>/<table>.parquet`` for each table, with the declared raw schema.
+    def open(cls, spark: SparkSession, path: str, layout: str = "{table}.parquet") -> "Registry":
+        """Read each table at ``<path>/<layout>`` (a file or a folder of files) with the declared raw schema.
 
-        Reads are lazy; a table that no analysis touches is never scanned.
+        Reads are lazy; a table that no analysis touches is never scanned, and
+        only the columns and rows an analysis needs are read.
         """
-        frames = {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
+        root = path.rstrip("/")
+        frames = {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root}/{layout.format(table=name)}")
                   for name in TABLES}
         return cls(spark, frames)
 

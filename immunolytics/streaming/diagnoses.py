@@ -30,7 +30,8 @@ def critical_alerts(records: DataFrame, reg: Registry, out: str) -> DataFrame:
     Only usable dates and exact critical symptom names alert. Each alert key
     (ssno, symptom, date) is stored once with its earliest entered_at in the
     batch that first brings it. The latest dose day is an as-of lookup over the
-    dose days of this batch's patients only.
+    dose days of this batch's patients only: the dose table is semi-joined to
+    them before anything is de-duplicated.
     """
     spark = records.sparkSession
     table = f"{out}/alerts"
@@ -43,7 +44,8 @@ def critical_alerts(records: DataFrame, reg: Registry, out: str) -> DataFrame:
         first = (usable.join(critical, "symptom", "left_semi").groupBy(*KEYS)
                  .agg(F.min("entered_at").alias("entered_at")).persist())
         new = _new_keys(spark, first, table, schema, load_id)
-        days = reg.dose_days().join(new.select("ssno").distinct(), "ssno", "left_semi")
+        days = (reg["vaccinated"].join(new.select("ssno").distinct(), "ssno", "left_semi")
+                .select("date", "ssno").distinct())
         alerts = latest_before(days, new, ["ssno"], "date", "last_dose_date", inclusive=True)
         write_load(alerts.select("ssno", "symptom", "date", "entered_at", "last_dose_date", "month"),
                    table, load_id, ["month"])
