@@ -99,6 +99,14 @@ def station_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.station_stock_balance(_reg(spark, data_dir))
 
 
+def doses_without_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logistics.doses_without_session(_reg(spark, data_dir))
+
+
+def unattended_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logistics.unattended_sessions(_reg(spark, data_dir))
+
+
 # Safety
 def dose_vaccine_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.dose_vaccine_types(_reg(spark, data_dir))

@@ -221,3 +221,31 @@ SELECT station, type, CAST(coalesce(stock, 0) AS BIGINT) AS stock, CAST(coalesce
        CAST(coalesce(stock, 0) - coalesce(used, 0) AS BIGINT) AS remaining
 FROM st FULL OUTER JOIN u USING (station, type)
 """
+
+
+def doses_without_session(reg: Registry) -> DataFrame:
+    """Distinct doses whose exact (date, station) matches no recorded session."""
+    session_days = reg["vaccination"].select("date", "station").distinct()
+    return reg.doses().join(session_days, ["date", "station"], "left_anti").select("date", "station", "ssno")
+
+
+DOSES_WITHOUT_SESSION_SQL = """
+SELECT DISTINCT date, station, ssno FROM vaccinated v
+WHERE NOT EXISTS (SELECT 1 FROM vaccination s WHERE s.date = v.date AND s.station = v.station)
+"""
+
+
+def unattended_sessions(reg: Registry) -> DataFrame:
+    """Distinct sessions (batchid possibly NULL) at whose exact (date, station) no dose was recorded.
+
+    The dose side is reduced to its distinct (date, station) pairs, combined
+    map-side, before the anti-join.
+    """
+    dose_days = reg.session_dose_counts().select("date", "station")
+    return reg.sessions().join(dose_days, ["date", "station"], "left_anti").select("date", "station", "batchid")
+
+
+UNATTENDED_SESSIONS_SQL = """
+SELECT DISTINCT date, station, batchid FROM vaccination s
+WHERE NOT EXISTS (SELECT 1 FROM vaccinated v WHERE v.date = s.date AND v.station = s.station)
+"""

@@ -70,7 +70,7 @@ def post_dose_symptom_model(reg: Registry, model_path: str | None = None, metric
               LogisticRegression(labelCol="label", featuresCol="features", regParam=0.0, maxIter=100)]
     model = Pipeline(stages=stages).fit(data.filter(~F.col("_held_out")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
     if metrics_path:
         evaluation = scored.filter(F.col("_held_out"))
@@ -80,7 +80,7 @@ def post_dose_symptom_model(reg: Registry, model_path: str | None = None, metric
                        .unionByName(evaluation.agg(F.count("*").alias("doses"), F.avg("p").alias("mean_p"),
                                                    F.avg("label").alias("label_rate")).withColumn("type", F.lit(None)))
                        .withColumn("auc", F.lit(auc)))
-        calibration.write.mode("overwrite").parquet(metrics_path)
+        calibration.write.mode("errorifexists").parquet(metrics_path)
     return scored.select("ssno", "date", "station", "type", "label", "p")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -50,38 +52,59 @@ def schema_problems(reg: Registry) -> list[str]:
     return problems
 
 
-def _stored(spark, location: str) -> DataFrame | None:
+def finished_reports(spark, target: str) -> dict[str, str]:
+    """Report name to the location of its newest finished version under ``target``.
+
+    Each finished report leaves one small marker row under ``target/_done``;
+    the newest marker of a report wins. Versions without a marker (a write cut
+    short by a stop) are never read.
+    """
     try:
-        return spark.read.parquet(location)
+        markers = spark.read.schema("report string, location string, written_at string").json(f"{target}/_done/*")
+        rows = markers.collect()  # bounded: one row per finished report version
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return {}
         raise
+    newest: dict[str, tuple[str, str]] = {}
+    for r in rows:
+        if r.report not in newest or r.written_at > newest[r.report][0]:
+            newest[r.report] = (r.written_at, r.location)
+    return {name: loc for name, (_, loc) in newest.items()}
 
 
-def programme_report_run(reg: Registry, target: str) -> DataFrame:
-    """Build and store every report under ``target/<report>``; return (report, rows) per report.
+def programme_report_run(reg: Registry, target: str, rebuild: bool = False) -> DataFrame:
+    """Build and store every report under ``target``; return (report, rows) per report.
 
     The run stops before any report when a raw table does not have its declared
-    columns and types. A report already stored by an earlier, stopped run is
-    kept and not rebuilt. ``patient_status`` is also published as the view
-    ``patientstatus``. Row counts are read back from the stored tables in one job.
+    columns and types. Each report is written to a new version folder and then
+    marked finished; a rerun after a stop builds only the reports without a
+    finished version, and ``rebuild`` writes new versions of all of them, which
+    replace the earlier ones for every reader. Nothing is deleted.
+    ``patient_status`` is also published as the view ``patientstatus``. Row
+    counts are read back from the stored versions in one job.
     """
     spark = reg.spark
     problems = schema_problems(reg)
     if problems:
         raise ValueError(f"raw tables do not match their declared schemas: {', '.join(problems)}")
+    done = {} if rebuild else finished_reports(spark, target)
+    stamp = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}"
     # The shared frames feed most reports; keep them for the length of the run.
     shared = [reg.doses(), reg.dose_days(), reg.typed_doses(), reg.diagnoses(), reg.session_dose_counts()]
-    for frame in shared:
-        frame.persist()
+    if len(done) < len(REPORTS):
+        for frame in shared:
+            frame.persist()
     counts = []
     for name, build in REPORTS.items():
-        location = f"{target}/{name}"
-        stored = _stored(spark, location)
-        if stored is None:
-            build(reg).write.mode("overwrite").parquet(location)
-            stored = spark.read.parquet(location)
+        location = done.get(name)
+        if location is None:
+            location = f"{target}/{name}/v-{stamp}-{uuid.uuid4().hex[:6]}"
+            build(reg).write.mode("errorifexists").parquet(location)
+            marker = [(name, location, stamp)]
+            (spark.createDataFrame(marker, "report string, location string, written_at string").coalesce(1)
+             .write.mode("errorifexists").json(f"{target}/_done/{name}-{location.rsplit('/', 1)[1]}"))
+        stored = spark.read.parquet(location)
         if name == "patient_status":
             stored.createOrReplaceTempView("patientstatus")
         counts.append(stored.select(F.lit(name).alias("report"), F.lit(1).alias("_one")))

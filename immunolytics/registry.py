@@ -101,3 +101,22 @@ class Registry:
         """Names of symptoms with criticality 1."""
         return self._once("critical_symptoms", lambda: self["symptom"].filter(F.col("criticality") == 1)
                           .select("name").distinct())
+
+    # SQL access -------------------------------------------------------------
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish the raw tables and the shared frames as temporary views; return their names.
+
+        The shared frames appear as ``doses``, ``dose_days``, ``sessions``,
+        ``typed_doses`` and ``diagnoses_clean``.
+        """
+        views = {**self._frames, "doses": self.doses(), "dose_days": self.dose_days(), "sessions": self.sessions(),
+                 "typed_doses": self.typed_doses(), "diagnoses_clean": self.diagnoses()}
+        for name, df in views.items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{n}" for n in views]
+
+    def sql(self, text: str, **args) -> DataFrame:
+        """Run SQL over the registry's views, with named parameters (``:name`` in the text)."""
+        self.register_views()
+        return self.spark.sql(text, args=args or None)

@@ -35,3 +35,17 @@ def write_load(df: DataFrame, location: str, load_id: str, partition_by: list[st
     (df.withColumn("_load", F.lit(load_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("_load", *(partition_by or [])).parquet(location))
+
+
+def create_tables(spark, locations: dict[str, str], schemas: dict, database: str | None = None) -> list[str]:
+    """Create a catalog table over each stored folder unless it exists; return the table names.
+
+    The tables are external Parquet tables: dropping one leaves its files.
+    """
+    created = []
+    for name, location in locations.items():
+        full = f"{database}.{name}" if database else name
+        if not spark.catalog.tableExists(full):
+            spark.catalog.createTable(full, path=location, source="parquet", schema=schemas[name])
+        created.append(full)
+    return created

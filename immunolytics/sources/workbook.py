@@ -185,3 +185,9 @@ def ingest_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> di
             cols.append(_cast(text, field.dataType).alias(field.name))
         out[table] = rows.select(*cols, "_file", "_row")
     return out
+
+
+def workbook_registry(spark: SparkSession, path: str, glob: str = "*.xlsx"):
+    """A `Registry` over the tables ingested from the workbooks under ``path``, ready for the load job."""
+    from immunolytics.registry import Registry
+    return Registry(spark, {t: df.drop("_file", "_row") for t, df in ingest_workbooks(spark, path, glob).items()})

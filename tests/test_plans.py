@@ -19,7 +19,7 @@ LAZY = ["staff_on_duty", "staff_available", "staff_vaccination_status", "doses_p
         "check_primary_keys", "check_unique_phone", "check_foreign_keys", "check_not_null", "check_domains",
         "check_lengths", "conform_vaccine_types", "late_dose_records", "approx_people_by_station",
         "approx_dose_gap_quantiles", "approx_station_median_age", "busiest_stations", "sample_dose_audit",
-        "station_dose_forecast", "reserve_by_station_model"]
+        "station_dose_forecast", "reserve_by_station_model", "doses_without_session", "unattended_sessions"]
 
 
 def _plan(df) -> str:
