@@ -82,6 +82,21 @@ def coverage_by_age_group(reg: Registry, as_of=DEFAULT_AS_OF) -> DataFrame:
     return statuses.join(wide, "status", "left").select("status", *[F.col(f"`{b}`") for b in AGE_BANDS])
 
 
+def _band_sql(band: str) -> str:
+    return (f"(SELECT round_even(CASE s.status WHEN 0 THEN s0 WHEN 1 THEN s1 ELSE s2 END / n * 100, 2) "
+            f"FROM b WHERE agegroup = '{band}') AS \"{band}\"")
+
+
+COVERAGE_BY_AGE_GROUP_SQL = f"""
+WITH c AS ({PATIENT_DOSE_COUNTS_SQL}),
+     b AS (SELECT agegroup, count(*) AS n, count(*) FILTER (WHERE status = 0) AS s0,
+                  count(*) FILTER (WHERE status = 1) AS s1, count(*) FILTER (WHERE status = 2) AS s2
+           FROM c GROUP BY agegroup),
+     s AS (SELECT CAST(range AS BIGINT) AS status FROM range(3))
+SELECT s.status, {", ".join(_band_sql(b) for b in AGE_BANDS)} FROM s
+"""
+
+
 def cumulative_doses(reg: Registry) -> DataFrame:
     """Running total of distinct (date, ssno) doses by date."""
     daily = reg.dose_days().groupBy("date").agg(F.count("*").alias("n"))
