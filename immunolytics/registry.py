@@ -8,7 +8,7 @@ exchanges instead of repeating the joins.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +20,36 @@ from immunolytics.schema import RAW_SCHEMAS, TABLES
 class Registry:
     """Raw registry tables plus the derived frames most analyses start from."""
 
-    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]):
+    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame],
+                 loader: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self._frames = dict(frames)
+        self._loader = loader
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, layout: str = "{table}.parquet") -> "Registry":
         """Read each table at ``<path>/<layout>`` (a file or a folder of files) with the declared raw schema.
 
-        Reads are lazy; a table that no analysis touches is never scanned, and
-        only the columns and rows an analysis needs are read.
+        A table is opened (its files listed) the first time an analysis asks for
+        it, so a job touching three tables never lists the other nine; scans
+        read only the columns and rows the analysis needs.
         """
         root = path.rstrip("/")
-        frames = {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root}/{layout.format(table=name)}")
-                  for name in TABLES}
-        return cls(spark, frames)
+
+        def load(name: str) -> DataFrame:
+            return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root}/{layout.format(table=name)}")
+        return cls(spark, {}, load)
 
     def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._loader is None or name not in TABLES:
+                raise KeyError(name)
+            self._frames[name] = self._loader(name)
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._frames[name]
+        return self.table(name)
 
     def _once(self, key: str, build) -> DataFrame:
         if key not in self._derived:
@@ -110,7 +118,7 @@ class Registry:
         The shared frames appear as ``doses``, ``dose_days``, ``sessions``,
         ``typed_doses`` and ``diagnoses_clean``.
         """
-        views = {**self._frames, "doses": self.doses(), "dose_days": self.dose_days(), "sessions": self.sessions(),
+        views = {**{t: self[t] for t in TABLES}, "doses": self.doses(), "dose_days": self.dose_days(), "sessions": self.sessions(),
                  "typed_doses": self.typed_doses(), "diagnoses_clean": self.diagnoses()}
         for name, df in views.items():
             df.createOrReplaceTempView(f"{prefix}{name}")
