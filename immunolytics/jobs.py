@@ -386,7 +386,10 @@ def stream_dose_type_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _reg(spark, data_dir)
-    return sdiag.critical_alerts(table_stream(spark, data_dir, "diagnosis"), reg, new_run_dir(spark, "alerts"))
+    out = new_run_dir(spark, "alerts")
+    incremental.store_dose_days(reg, f"{out}/dose-days")
+    return sdiag.critical_alerts(table_stream(spark, data_dir, "diagnosis"), reg, f"{out}/stream",
+                                 dose_days=f"{out}/dose-days")
 
 
 def stream_diagnosis_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immunolytics.operators import dense_positions, latest_per_key
@@ -118,6 +118,43 @@ FROM (SELECT DISTINCT date, station, ssno FROM vaccinated) GROUP BY 1
 """
 
 
+# Folders of the patient-bucketed dose-day table; pick it so that one folder holds a few hundred MB.
+DOSE_DAY_BUCKETS = 64
+
+
+def patient_bucket(ssno, buckets: int) -> Column:
+    """The folder of a patient in a patient-bucketed table: a hash of ssno modulo ``buckets``."""
+    return F.pmod(F.xxhash64(ssno), F.lit(buckets))
+
+
+def store_dose_days(reg: Registry, table: str, buckets: int = DOSE_DAY_BUCKETS) -> None:
+    """Store the distinct (ssno, date) dose days in ``buckets`` folders by patient, sorted by ssno in each.
+
+    A lookup of some patients' dose days then reads only their folders and,
+    within those, only row groups whose ssno range can hold them. Days are made
+    distinct before they are bucketed, so a patient code holding many records
+    adds at most one row per day; each folder is written by one task as one
+    file. Rewriting replaces the folders written and keeps the others.
+    """
+    days = (reg["vaccinated"].select("ssno", "date").distinct()
+            .withColumn("bucket", patient_bucket("ssno", buckets)))
+    (days.repartition(buckets, "bucket").sortWithinPartitions("bucket", "ssno", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+
+
+def dose_days_of(patients: DataFrame, table: str, buckets: int = DOSE_DAY_BUCKETS) -> DataFrame:
+    """Distinct (ssno, date) dose days of ``patients`` (a frame with ssno) from a table of `store_dose_days`.
+
+    The buckets of the patients (at most ``buckets`` numbers) are collected
+    and become a partition filter, so only their folders are listed and read.
+    """
+    spark = patients.sparkSession
+    wanted = [r[0] for r in patients.select(patient_bucket("ssno", buckets)).distinct().collect()]
+    days = spark.read.schema("ssno string, date date, bucket int").parquet(table)
+    return (days.filter(F.col("bucket").isin(wanted)).select("ssno", "date")
+            .join(patients.select("ssno").distinct(), "ssno", "left_semi"))
+
+
 def number_dose_records(reg: Registry) -> DataFrame:
     """Every dose record, repeats included, with a dense 0-based position in recording order."""
     return dense_positions(reg["vaccinated"].select("date", "station", "ssno", "entered_at"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from immunolytics.functions import parse_date
 from immunolytics.operators import latest_before
+from immunolytics.plans.incremental import DOSE_DAY_BUCKETS, dose_days_of
 from immunolytics.registry import Registry
 from immunolytics.streaming.common import batch_loads, published, run_to_end, stored_except, write_load
 
@@ -24,14 +25,18 @@ def _new_keys(spark, batch_keys: DataFrame, table: str, schema: str, load_id: st
     return batch_keys.join(stored, KEYS, "left_anti").withColumn("month", F.trunc("date", "month"))
 
 
-def critical_alerts(records: DataFrame, reg: Registry, out: str) -> DataFrame:
+def critical_alerts(records: DataFrame, reg: Registry, out: str, dose_days: str | None = None,
+                    dose_day_buckets: int = DOSE_DAY_BUCKETS) -> DataFrame:
     """Alert once on each new critical diagnosis, with the patient's latest dose day on or before it.
 
     Only usable dates and exact critical symptom names alert. Each alert key
     (ssno, symptom, date) is stored once with its earliest entered_at in the
     batch that first brings it. The latest dose day is an as-of lookup over the
-    dose days of this batch's patients only: the dose table is semi-joined to
-    them before anything is de-duplicated.
+    dose days of this batch's patients only. With ``dose_days`` (a table of
+    `immunolytics.plans.incremental.store_dose_days` with ``dose_day_buckets``
+    folders) a micro-batch reads only its patients' folders; without it, the
+    dose table is scanned and semi-joined to them before anything is
+    de-duplicated.
     """
     spark = records.sparkSession
     table = f"{out}/alerts"
@@ -44,8 +49,11 @@ def critical_alerts(records: DataFrame, reg: Registry, out: str) -> DataFrame:
         first = (usable.join(critical, "symptom", "left_semi").groupBy(*KEYS)
                  .agg(F.min("entered_at").alias("entered_at")).persist())
         new = _new_keys(spark, first, table, schema, load_id)
-        days = (reg["vaccinated"].join(new.select("ssno").distinct(), "ssno", "left_semi")
-                .select("date", "ssno").distinct())
+        if dose_days is None:
+            days = (reg["vaccinated"].join(new.select("ssno").distinct(), "ssno", "left_semi")
+                    .select("date", "ssno").distinct())
+        else:
+            days = dose_days_of(new, dose_days, dose_day_buckets)
         alerts = latest_before(days, new, ["ssno"], "date", "last_dose_date", inclusive=True)
         write_load(alerts.select("ssno", "symptom", "date", "entered_at", "last_dose_date", "month"),
                    table, load_id, ["month"])

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from immunolytics.plans.incremental import dose_days_of, store_dose_days
 from immunolytics.registry import Registry
 from immunolytics.schema import RAW_SCHEMAS
 from immunolytics.streaming import diagnoses as sd
@@ -78,11 +80,19 @@ def test_dose_streams_survive_restart(spark, odd, tmp_path, name):
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(duckdb_rows(odd, sql))
 
 
-@pytest.mark.parametrize("name", ["alerts", "quarantine", "weekly"])
+def _alerts_with_dose_days(spark, reg, records, folder):
+    """The alert stream looking up dose days in a patient-bucketed table (3 buckets, so several patients share one)."""
+    if not os.path.exists(f"{folder}/dose-days"):
+        store_dose_days(reg, f"{folder}/dose-days", buckets=3)
+    return sd.critical_alerts(records, reg, f"{folder}/out", dose_days=f"{folder}/dose-days", dose_day_buckets=3)
+
+
+@pytest.mark.parametrize("name", ["alerts", "alerts_bucketed", "quarantine", "weekly"])
 def test_diagnosis_streams_survive_restart(spark, odd, tmp_path, name):
     reg = Registry.open(spark, odd)
     runs = {
         "alerts": (lambda s, f, last: sd.critical_alerts(s, reg, f"{f}/out"), sd.STREAM_CRITICAL_ALERTS_SQL),
+        "alerts_bucketed": (lambda s, f, last: _alerts_with_dose_days(spark, reg, s, f), sd.STREAM_CRITICAL_ALERTS_SQL),
         "quarantine": (lambda s, f, last: sd.diagnosis_quarantine(s, reg, f"{f}/out"),
                        sd.STREAM_DIAGNOSIS_QUARANTINE_SQL),
         "weekly": (lambda s, f, last: sd.weekly_symptom_counts(s, f"{f}/out"), sd.STREAM_WEEKLY_SYMPTOM_COUNTS_SQL),
@@ -90,3 +100,20 @@ def test_diagnosis_streams_survive_restart(spark, odd, tmp_path, name):
     run, sql = runs[name]
     got = _twice(spark, odd, "diagnosis", tmp_path, run)
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(duckdb_rows(odd, sql))
+
+
+def test_dose_day_lookup_reads_only_the_patients_buckets(spark, odd, tmp_path):
+    reg = Registry.open(spark, odd)
+    table = f"{tmp_path}/dose-days"
+    store_dose_days(reg, table, buckets=8)
+    stored = spark.read.parquet(table)
+    expected = reg["vaccinated"].select("ssno", "date").distinct()
+    assert rows_of(tuple(r) for r in stored.select("ssno", "date").collect()) == \
+        rows_of(tuple(r) for r in expected.collect())
+    patients = reg["vaccinated"].select("ssno").distinct().orderBy("ssno").limit(2)
+    got = dose_days_of(patients, table, buckets=8)
+    want = expected.join(patients, "ssno", "left_semi")
+    assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in want.collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "bucket#" in line)
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (IN|=) ", scan), scan
