@@ -81,7 +81,10 @@ def post_dose_symptom_counts(reg: Registry) -> DataFrame:
     earlier doses of each type, so a patient with many doses and diagnoses
     costs a sort of their rows rather than their product.
     """
-    per_day = reg.typed_doses().groupBy("ssno", "type", "date").agg(F.count("*").alias("w"))
+    # Doses without a patient code never meet a diagnosis; dropping them up front also gives both uses
+    # of the typed doses the same plan, so the planner shuffles the distinct doses once and reuses it.
+    per_day = (reg.typed_doses().filter(F.col("ssno").isNotNull())
+               .groupBy("ssno", "type", "date").agg(F.count("*").alias("w")))
     probes = reg.diagnoses().join(per_day.select("ssno", "type").distinct(), "ssno")
     counted = prior_totals(per_day, probes, ["ssno", "type"], "date", "w", "pairs")
     return (counted.groupBy("type", "symptom").agg(F.sum("pairs").cast("long").alias("count"))
@@ -175,34 +178,36 @@ SYMPTOM_FREQUENCY_LABELS_SQL = (f"SELECT name, criticality, {_label_sql('V01')},
                                 f"{_label_sql('V03')} FROM ({SYMPTOM_RATES_SQL})")
 
 
-def followed_within(dose_days: DataFrame, diagnoses: DataFrame, days: int) -> DataFrame:
-    """Distinct (ssno, date, symptom): dose days followed by that symptom 1 to ``days`` days later.
+def followed_within(dose_days: DataFrame, diagnoses: DataFrame, days: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Distinct (ssno, date, *carry, symptom): dose days followed by that symptom 1 to ``days`` days later.
+
+    ``carry`` names further columns of ``dose_days`` kept with each hit.
 
     A range join made into an equi-join: diagnoses are bucketed by ``days``-long
     spans of their date and each dose day looks only in the two spans its
     window can touch, so a patient's rows are compared only within one window.
     """
     e = F.unix_date(F.col("date"))
-    starts = (dose_days.select("ssno", "date").distinct().withColumn("_e", e)
+    carry = list(carry)
+    starts = (dose_days.select("ssno", "date", *carry).distinct().withColumn("_e", e)
               .withColumn("_b", F.explode(F.array_distinct(F.array(
                   F.floor((F.col("_e") + 1) / days), F.floor((F.col("_e") + days) / days))))))
     diag = (diagnoses.select("ssno", "symptom", F.unix_date("date").alias("_de"))
             .withColumn("_b", F.floor(F.col("_de") / days)))
     return (starts.join(diag, ["ssno", "_b"])
             .filter((F.col("_de") >= F.col("_e") + 1) & (F.col("_de") <= F.col("_e") + days))
-            .select("ssno", "date", "symptom").distinct())
+            .select("ssno", "date", *carry, "symptom").distinct())
 
 
 def post_dose_window_rates(reg: Registry, days: int = 14) -> DataFrame:
     """Share of each type's doses followed by a given symptom 1 to ``days`` days later.
 
-    Hits are found per (ssno, dose date, symptom) with a bucketed range join
-    and then weighted by the typed dose rows on that day.
+    Hits are found per (ssno, dose date, type, symptom) with a bucketed range
+    join and weighted by the number of typed dose rows of that type on that day.
     """
     per_day = reg.typed_doses().groupBy("ssno", "date", "type").agg(F.count("*").alias("w"))
-    hits = followed_within(per_day, reg.diagnoses(), days)
-    hit_doses = (hits.join(per_day, ["ssno", "date"]).groupBy("type", "symptom")
-                 .agg(F.sum("w").alias("doses_hit")))
+    hits = followed_within(per_day, reg.diagnoses(), days, carry=["type", "w"])
+    hit_doses = hits.groupBy("type", "symptom").agg(F.sum("w").alias("doses_hit"))
     return (hit_doses.join(doses_by_type(reg), "type")
             .select("type", "symptom", "doses_hit", (F.col("doses_hit") / F.col("count")).alias("rate")))
 
