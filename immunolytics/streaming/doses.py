@@ -117,22 +117,37 @@ STATE_KEPT = "dates array<date>, stations array<string>, updated_at timestamp_nt
 
 
 def _advance_state(key, chunks, state):
-    """Fold one patient's new records into their state: each dose day's smallest station and the latest entry."""
+    """Fold one patient's new records into their state: each dose day's smallest station and the latest entry.
+
+    Each chunk is reduced with pandas (one smallest station per day, one latest
+    entry) before it meets the stored days, so a patient code holding a large
+    share of a micro-batch costs vectorised work, not a Python step per row.
+    Rows without a date do not make a dose day; a missing station loses to any
+    recorded one.
+    """
     days, updated = {}, None
     if state.exists:
         dates, stations, updated = state.get
         days = dict(zip(dates, stations))
     for chunk in chunks:
-        for day, station in zip(chunk["date"].tolist(), chunk["station"].tolist()):
-            if day not in days or station < days[day]:
+        dated = chunk[chunk["date"].notna()]
+        known = dated["station"].notna()
+        smallest = dated[known].groupby("date", sort=False)["station"].min()
+        for day, station in zip(smallest.index.tolist(), smallest.tolist()):
+            held = days.get(day)
+            if held is None or station < held:
                 days[day] = station
+        for day in dated.loc[~known, "date"].unique().tolist():
+            days.setdefault(day, None)
         latest = chunk["entered_at"].max()
-        if updated is None or latest > updated:
+        if not pd.isna(latest) and (updated is None or latest > updated):
             updated = latest
     ordered = sorted(days)
     state.update((ordered, [days[d] for d in ordered], updated))
-    yield pd.DataFrame({"ssno": [key[0]], "doses": [len(ordered)], "first_date": [ordered[0]],
-                        "last_date": [ordered[-1]], "last_station": [days[ordered[-1]]], "updated_at": [updated]})
+    yield pd.DataFrame({"ssno": [key[0]], "doses": [len(ordered)],
+                        "first_date": [ordered[0] if ordered else None],
+                        "last_date": [ordered[-1] if ordered else None],
+                        "last_station": [days[ordered[-1]] if ordered else None], "updated_at": [updated]})
 
 
 def patient_dose_state(records: DataFrame, out: str) -> DataFrame:

@@ -117,3 +117,39 @@ def test_dose_day_lookup_reads_only_the_patients_buckets(spark, odd, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "bucket#" in line)
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (IN|=) ", scan), scan
+
+
+class _State:
+    """A stand-in for Spark's per-group state holder, enough to drive the fold function."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_dose_state_fold_matches_a_row_by_row_fold():
+    import pandas as pd
+    d1, d2, d3 = dt.date(2021, 3, 1), dt.date(2021, 4, 1), dt.date(2021, 5, 1)
+    t = dt.datetime(2021, 6, 1)
+    first = pd.DataFrame({"date": [d2, d1, d2, d2], "station": ["B", "C", None, "A"],
+                          "entered_at": [t, t + dt.timedelta(hours=1), t, t]})
+    # A hot patient: many rows on one day, including a row without a station.
+    second = pd.DataFrame({"date": [d3] * 500 + [d1], "station": [f"S{i % 7}" for i in range(500)] + ["A"],
+                           "entered_at": [t] * 501})
+    state = _State()
+    (out1,) = list(sv._advance_state(("p1",), iter([first]), state))
+    assert out1.iloc[0].tolist()[:5] == ["p1", 2, d1, d2, "A"]
+    (out2,) = list(sv._advance_state(("p1",), iter([second]), state))
+    assert out2.iloc[0].tolist()[:5] == ["p1", 3, d1, d3, "S0"]
+    assert out2.iloc[0]["updated_at"] == t + dt.timedelta(hours=1)
+    assert state.get[1] == ["A", "A", "S0"]
