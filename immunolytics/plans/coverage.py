@@ -293,14 +293,21 @@ def patient_dose_pairs(reg: Registry) -> DataFrame:
     """Every earlier/later pair of a patient's typed doses; a dose with no later one pairs with NULLs.
 
     The pairs are the result, so they are formed; the join is on ssno with the
-    date order as its residual condition.
+    date order as its residual condition. Both sides of the join keep only
+    doses with a patient code, so they share one plan and the distinct doses
+    are shuffled once; doses without a code are lone rows, added apart.
     """
-    a = reg.typed_doses().select(F.col("ssno").alias("patientssno"), F.col("date").alias("date1"),
-                                 F.col("type").alias("vaccinetype1"))
-    b = reg.typed_doses().select(F.col("ssno").alias("_s2"), F.col("date").alias("date2"),
-                                 F.col("type").alias("vaccinetype2"))
-    return (a.join(b, (a["patientssno"] == b["_s2"]) & (b["date2"] > a["date1"]), "left")
-            .select("patientssno", "date1", "vaccinetype1", "date2", "vaccinetype2"))
+    typed = reg.typed_doses()
+    a = typed.filter(F.col("ssno").isNotNull()).select(
+        F.col("ssno").alias("patientssno"), F.col("date").alias("date1"), F.col("type").alias("vaccinetype1"))
+    b = typed.filter(F.col("ssno").isNotNull()).select(
+        F.col("ssno").alias("_s2"), F.col("date").alias("date2"), F.col("type").alias("vaccinetype2"))
+    lone = typed.filter(F.col("ssno").isNull()).select(
+        F.col("ssno").alias("patientssno"), F.col("date").alias("date1"), F.col("type").alias("vaccinetype1"),
+        F.lit(None).cast("date").alias("date2"), F.lit(None).cast("string").alias("vaccinetype2"))
+    pairs = (a.join(b, (a["patientssno"] == b["_s2"]) & (b["date2"] > a["date1"]), "left")
+             .select("patientssno", "date1", "vaccinetype1", "date2", "vaccinetype2"))
+    return pairs.unionByName(lone)
 
 
 PATIENT_DOSE_PAIRS_SQL = """

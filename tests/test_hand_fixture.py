@@ -86,6 +86,15 @@ def test_patient_dose_pairs(reg):
     assert sum(1 for r in got if r[0] == "P4") == 4 and sum(1 for r in got if r[0] == "P3") == 2
 
 
+def test_patient_dose_pairs_keep_a_dose_without_patient_code(spark):
+    # Made-up rows: a dose recorded without a patient code at a typed session is one lone row.
+    tables = hand_tables()
+    tables["vaccinated"] = tables["vaccinated"] + [(D("2021-05-10"), "North", None, dt.datetime(2021, 5, 10, 9))]
+    got = [(r.patientssno, r.date1, r.date2) for r in coverage.patient_dose_pairs(registry(spark, tables)).collect()]
+    assert got.count((None, D("2021-05-10"), None)) == 1
+    assert len(got) == 9
+
+
 def test_top_symptoms(reg):
     assert rows(safety.top_symptoms_by_gender(reg), "gender", "rank", "symptom", "count") == [
         ("F", 1, "fever", 1), ("F", 2, "rash", 1), ("F", 3, "shock", 1), ("M", 1, "fever", 2), ("M", 2, "shock", 1)]
