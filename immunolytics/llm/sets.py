@@ -166,8 +166,9 @@ def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
     1. All shingles are counted in a fixed-size sketch, and each document sends
        out its rarest ones, more of them when they are common.
     2. Among the documents that share a prefix shingle, each is compared with
-       the one that has least of its own, which joins near copies of one text
-       without forming their pairs.
+       the one that has least of its own, unless the place of the shared
+       shingle rules a link out. This joins near copies of one text without
+       forming their pairs.
     3. What is left are pairs in different components. They are formed only if
        sizes and positions of the shared shingles leave room for a link, and
        verified only if they match as often as their prefixes ask.
@@ -181,15 +182,14 @@ def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
     postings = (rows.filter("n_shingles > 0 and doc_id is not null")
                 .select("set_id", F.col("n_shingles").cast("int").alias("n"), F.col("matches").cast("int").alias("matches"), "common",
                         F.posexplode("prefix").alias("position", "token"))
-                .withColumns({"hub": F.first("set_id").over(by_token), "previous": F.lag("set_id").over(by_token),
+                .withColumns({"hub": F.first(F.struct("set_id", "n", "position")).over(by_token), "previous": F.lag("set_id").over(by_token),
                               "next": F.lead("set_id").over(by_token)})
-                .filter("(previous is null or previous != set_id) and (hub != set_id or next is not null)")
+                .filter("(previous is null or previous != set_id) and (hub.set_id != set_id or next is not null)")
                 .select("token", "set_id", "n", "matches", "position", "hub").checkpoint())
     numbered = docs.withColumnRenamed("doc_id", "_id")
-    sizes = postings.groupBy("set_id").agg(F.first("n").alias("n"))
-    near = (postings.filter("hub != set_id").select(F.col("hub").alias("src"), F.col("set_id").alias("dst"), "n").distinct()
-            .join(sizes.select(F.col("set_id").alias("src"), F.col("n").alias("m")), "src")
-            .filter("100 * least(n, m) >= 75 * greatest(n, m)").select("src", "dst").checkpoint())
+    near = (postings.filter(f"""hub.set_id != set_id and 100 * least(n, hub.n) >= 75 * greatest(n, hub.n)
+                            and least(n - position, hub.n - hub.position) >= {_needed('n', 'hub.n')}""")
+            .select(F.col("hub.set_id").alias("src"), F.col("set_id").alias("dst")).distinct().checkpoint())
     links = verified(near, members, numbered, width).checkpoint()
     labels = connected_components(links)
     placed = (postings.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
