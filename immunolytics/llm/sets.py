@@ -23,7 +23,7 @@ from immunolytics.session import ship_package
 # Counters of the frequency sketch. They only order shingles and estimate costs: collisions cost time, not links.
 SKETCH_BITS = 20
 # Longest prefix extension, and so the most matches asked of a pair.
-MOST_MATCHES = 4
+MOST_MATCHES = 2
 # Ids that are broadcast rather than shuffled against the texts: 16 MB.
 _IDS = 1_000_000
 
