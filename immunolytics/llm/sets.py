@@ -91,7 +91,7 @@ def choose_prefix(counts: np.ndarray, usual: float) -> int:
 def shingle_prefixes(docs: DataFrame, sketch: np.ndarray, width: int) -> DataFrame:
     """Per row: ``n_shingles``, ``set_id`` (a 64-bit digest of the set), ``matches``, ``common`` and the ``prefix``, rarest first.
 
-    ``common`` is the mean logarithm of the prefix's counts: the less a
+    ``common`` is the mean logarithm of the prefix's counts, in sixteenths: the less a
     document has of its own, the higher.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
@@ -112,7 +112,7 @@ def shingle_prefixes(docs: DataFrame, sketch: np.ndarray, width: int) -> DataFra
                     digest = mixed(np.array([own.sum(dtype=np.uint64) ^ np.uint64(len(own)), np.bitwise_xor.reduce(own) if len(own) else 0], np.uint64))
                     tokens.append(own[order].view(np.int64))
                     rows.append((len(own), int((digest[0] ^ (digest[1] << np.uint64(1))).view(np.int64)), matches,
-                                 float(np.log2(seen[order] + 1).mean()) if len(own) else 0.0))
+                                 int(16 * np.log2(seen[order] + 1).mean()) if len(own) else 0))
                 ends = np.cumsum([0, *map(len, tokens)])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, len(rows)), *map(pa.array, zip(*rows)),
@@ -120,7 +120,7 @@ def shingle_prefixes(docs: DataFrame, sketch: np.ndarray, width: int) -> DataFra
                     ["doc_id", "n_shingles", "set_id", "matches", "common", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        prefixes, "doc_id long, n_shingles long, set_id long, matches long, common double, prefix array<long>")
+        prefixes, "doc_id long, n_shingles long, set_id long, matches long, common long, prefix array<long>")
 
 
 def _needed(a: str, b: str) -> str:
@@ -180,7 +180,7 @@ def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
     members = (rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).filter("first_id is not null"))
     by_token = Window.partitionBy("token").orderBy(F.desc("common"), "set_id")
     postings = (rows.filter("n_shingles > 0 and doc_id is not null")
-                .select("set_id", F.col("n_shingles").cast("int").alias("n"), F.col("matches").cast("int").alias("matches"), "common",
+                .select("set_id", F.col("n_shingles").cast("int").alias("n"), F.col("matches").cast("int").alias("matches"), F.col("common").cast("int").alias("common"),
                         F.posexplode("prefix").alias("position", "token"))
                 .withColumns({"hub": F.first(F.struct("set_id", "n", "position")).over(by_token), "previous": F.lag("set_id").over(by_token),
                               "next": F.lead("set_id").over(by_token)})
