@@ -43,7 +43,7 @@ def shared_line_bitmaps(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          F.posexplode(split_lines(F.col("text"))).alias("position", "line"))
              .withColumn("line", lower_ascii(F.btrim("line", F.lit(_BLANK)))).filter(F.col("line") != "")
-             .select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"), *_DOCUMENT, "position"))
+             .select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"), *_DOCUMENT, "position").checkpoint())
     ranged = (lines.repartitionByRange("hash", "hash2", *_DOCUMENT)
               .sortWithinPartitions("hash", "hash2", *_DOCUMENT, "position"))
     in_document = Window.partitionBy("hash", "hash2", *_DOCUMENT).orderBy("position")
