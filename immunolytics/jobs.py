@@ -9,7 +9,6 @@ stored table.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +17,10 @@ from immunolytics.plans import (approximate, coverage, incremental, logistics, m
                                  tracing)
 from immunolytics.registry import Registry
 from immunolytics.session import ensure_checkpoint_dir, new_run_dir
-from immunolytics.sources.sinks import replace_table
+from immunolytics.sources.sinks import publish_table, replace_table
 from immunolytics.streaming import diagnoses as sdiag
 from immunolytics.streaming import doses as sdoses
-from immunolytics.streaming.common import END_OF_INPUT, end_of_input, table_stream
+from immunolytics.streaming.common import table_stream
 
 
 def _reg(spark: SparkSession, data_dir: str) -> Registry:
@@ -127,7 +126,7 @@ def post_dose_symptom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the result as table ``patientsymptoms``, replacing it, and returns the stored table."""
     result = safety.patient_symptoms(_reg(spark, data_dir))
-    return replace_table(result, f"{new_run_dir(spark, 'patient-symptoms')}/patientsymptoms")
+    return publish_table(result, "patientsymptoms", f"{new_run_dir(spark, 'patient-symptoms')}/patientsymptoms")
 
 
 def symptoms_by_gender(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:
@@ -217,7 +216,7 @@ def station_daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_dose_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the result as table ``patientvaccineinfo``, replacing it, and returns the stored table."""
     result = coverage.patient_dose_pairs(_reg(spark, data_dir))
-    return replace_table(result, f"{new_run_dir(spark, 'patient-dose-pairs')}/patientvaccineinfo")
+    return publish_table(result, "patientvaccineinfo", f"{new_run_dir(spark, 'patient-dose-pairs')}/patientvaccineinfo")
 
 
 # Tracing: the trace jobs start from the smallest worker code with a shift.
@@ -346,10 +345,6 @@ def late_dose_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming: each job streams the raw table files from the folder into a fresh
 # run folder, runs until the available records are consumed, and returns what
 # the stream stored.
-def _dose_end(spark: SparkSession, run: str) -> DataFrame:
-    return end_of_input(spark, f"{run}/_input", "vaccinated", date=dt.date(9999, 11, 1), entered_at=END_OF_INPUT)
-
-
 def stream_dose_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     _reg(spark, data_dir)
     return sdoses.dedup_doses(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "dose-dedup"))
@@ -357,20 +352,17 @@ def stream_dose_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_station_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     _reg(spark, data_dir)
-    run = new_run_dir(spark, "daily-station-doses")
-    return sdoses.daily_station_doses(table_stream(spark, data_dir, "vaccinated"), _dose_end(spark, run), run)
+    return sdoses.daily_station_doses(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "daily-station-doses"))
 
 
 def stream_hourly_recording(spark: SparkSession, data_dir: str) -> DataFrame:
     _reg(spark, data_dir)
-    run = new_run_dir(spark, "hourly-recording")
-    return sdoses.hourly_recording(table_stream(spark, data_dir, "vaccinated"), _dose_end(spark, run), run)
+    return sdoses.hourly_recording(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "hourly-recording"))
 
 
 def stream_station_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     _reg(spark, data_dir)
-    run = new_run_dir(spark, "activity-sessions")
-    return sdoses.station_activity_sessions(table_stream(spark, data_dir, "vaccinated"), _dose_end(spark, run), run)
+    return sdoses.station_activity_sessions(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "activity-sessions"))
 
 
 def stream_patient_dose_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (direction
@@ -24,7 +24,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = both.checkpoint()
     ids = vertices.select("id").unionByName(both.select(F.col("src").alias("id"))).distinct()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
                          .groupBy("src").agg(F.min("nl").alias("nl")))
         spread = (labels.join(neighbour_min.withColumnRenamed("src", "id"), "id", "left")
@@ -38,7 +38,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def hops_from(memberships: DataFrame, member: str, group_cols: list[str], start: Column | str,
@@ -49,7 +48,7 @@ def hops_from(memberships: DataFrame, member: str, group_cols: list[str], start:
     share a group. Breadth-first: each hop takes the frontier's distinct groups
     and then the members of those groups not seen before, so no hop forms pairs
     of members. Returns (member, hops) for hops 1 to ``max_hops``, excluding the
-    start member. Every fourth hop is checkpointed to keep lineage short.
+    start member. Every hop is checkpointed, so that each reads the memberships once more and no earlier hop again.
     """
     m = memberships.select(member, *group_cols).distinct()
     start_col = start if isinstance(start, Column) else F.lit(start)
@@ -59,9 +58,6 @@ def hops_from(memberships: DataFrame, member: str, group_cols: list[str], start:
         groups = m.join(frontier, member, "left_semi").select(*group_cols).distinct()
         reached = m.join(groups, group_cols, "left_semi").select(member).distinct()
         new = reached.join(visited.select(member), member, "left_anti")
-        visited = visited.unionByName(new.withColumn("hops", F.lit(hop)))
-        frontier = new
-        if hop % 4 == 0 and hop < max_hops:
-            visited = visited.checkpoint()
-            frontier = visited.filter(F.col("hops") == hop).select(member)
+        visited = visited.unionByName(new.withColumn("hops", F.lit(hop))).checkpoint()
+        frontier = visited.filter(F.col("hops") == hop).select(member)
     return visited.filter(F.col("hops") > 0).withColumn("hops", F.col("hops").cast("int"))

@@ -138,11 +138,10 @@ def station_profile_clusters(reg: Registry, k: int = 4, seed: int = 7) -> DataFr
     profiles = station_profiles(reg).checkpoint()
     feature_cols = ([f"doses_{d[:3].lower()}" for d in WEEKDAY_NAMES] + [f"sessions_{d[:3].lower()}" for d in WEEKDAY_NAMES]
                     + ["log_doses", "log_sessions", "staffed_days"])
-    n = profiles.count()
     assembled = VectorAssembler(inputCols=feature_cols, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled) \
         .transform(assembled)
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     busiest = F.array_max(F.array(*[F.struct(F.col(f"doses_{d[:3].lower()}").cast("double").alias("share"),
                                               F.lit(d).alias("day")) for d in WEEKDAY_NAMES]))
     return (model.transform(scaled)

@@ -45,7 +45,7 @@ def schema_problems(reg: Registry) -> list[str]:
     """Tables whose columns or types do not match the declared raw schemas (the load's read check)."""
     problems = []
     for t in TABLES:
-        actual = {f.name: f.dataType for f in reg[t].schema.fields}
+        actual = {f.name: f.dataType for f in reg.stored_schema(t).fields}
         for field in RAW_SCHEMAS[t].fields:
             if actual.get(field.name) != field.dataType:
                 problems.append(f"{t}.{field.name}")

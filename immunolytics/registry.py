@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from immunolytics.functions import parse_date
 from immunolytics.schema import RAW_SCHEMAS, TABLES
@@ -26,6 +27,7 @@ class Registry:
         self._frames = dict(frames)
         self._loader = loader
         self._derived: dict[str, DataFrame] = {}
+        self._files: Callable[[str], str] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, layout: str = "{table}.parquet") -> "Registry":
@@ -39,7 +41,13 @@ class Registry:
 
         def load(name: str) -> DataFrame:
             return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root}/{layout.format(table=name)}")
-        return cls(spark, {}, load)
+        reg = cls(spark, {}, load)
+        reg._files = lambda name: f"{root}/{layout.format(table=name)}"
+        return reg
+
+    def stored_schema(self, name: str) -> StructType:
+        """The schema that the table's own files carry, whatever schema they are read with."""
+        return self.spark.read.parquet(self._files(name)).schema if self._files else self[name].schema
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -15,6 +15,21 @@ def replace_table(df: DataFrame, location: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(location)
 
 
+def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Write ``df`` at the new ``location``, make it the content of the catalog table ``name``, and return that table.
+
+    The table is external: replacing its rows points it to the new files and leaves the earlier ones alone.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(location)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet")
+    return spark.read.parquet(location)
+
+
 def read_table_or_empty(spark, location: str, schema: str):
     """The Parquet table at ``location``, or an empty frame of ``schema`` when nothing is stored yet."""
     try:

@@ -1,16 +1,12 @@
 """Sources, sinks and run helpers shared by the streaming jobs.
 
-Exactly-once output comes in two forms. Windowed aggregations use Spark's
-file sink, whose commit log lets a restarted query skip batches it already
-wrote. Jobs that must look up what is already stored use ``foreachBatch`` and
-write each micro-batch as its own load partition: a replayed batch carries the
+Output is exactly-once: jobs use ``foreachBatch`` and write each micro-batch as its own load partition: a replayed batch carries the
 same id and replaces only its own partition, and lookups of stored rows leave
 that partition out.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,35 +16,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from immunolytics.schema import RAW_SCHEMAS
 from immunolytics.sources.sinks import read_table_or_empty, write_load
 
-# Event time of the end-of-input punctuation: later than any real record.
-END_OF_INPUT = dt.datetime(9999, 12, 1)
-REAL_EVENTS_BEFORE = dt.datetime(9000, 1, 1)
-
 
 def table_stream(spark: SparkSession, folder: str, table: str, files: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one raw table as they land in ``folder``.
 
-    ``files`` is a glob on file names (default ``<table>.parquet``); each new
-    matching file is read once, with the declared raw schema.
+    The table is the file ``<table>.parquet`` or a folder of that name that
+    holds part files; ``files`` is a glob on the names of files that lie in
+    ``folder`` itself instead. Each new file is read once, with the declared raw schema.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", files or f"{table}.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def end_of_input(spark: SparkSession, folder: str, table: str, **values) -> DataFrame:
-    """A stream holding one punctuation row for ``table``, written to ``folder`` when input is complete.
-
-    Unioned with the records ahead of the watermark, it moves event time past
-    every open window so that the final windows are emitted; queries drop it
-    right after the watermark, so it never reaches a result.
-    """
-    schema = RAW_SCHEMAS[table]
-    row = tuple(values.get(f.name) for f in schema.fields)
-    spark.createDataFrame([row], schema).write.mode("errorifexists").parquet(f"{folder}/end")
-    return spark.readStream.schema(schema).parquet(f"{folder}/end")
+    if files:
+        return reader.option("pathGlobFilter", files).parquet(folder)
+    # A stream takes a single file only by a pattern.
+    return reader.parquet(f"{folder}/{table}.parque[t]")
 
 
 def event_time(col: str) -> F.Column:
@@ -84,5 +67,4 @@ def published(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return read_table_or_empty(spark, table, schema).drop("_load")
 
 
-__all__ = ["END_OF_INPUT", "REAL_EVENTS_BEFORE", "batch_loads", "end_of_input", "event_time", "published",
-           "run_to_end", "stored_except", "table_stream", "wall_clock", "write_load"]
+__all__ = ["batch_loads", "event_time", "published", "run_to_end", "stored_except", "table_stream", "wall_clock", "write_load"]

@@ -30,8 +30,8 @@ def critical_alerts(records: DataFrame, reg: Registry, out: str, dose_days: str
     """Alert once on each new critical diagnosis, with the patient's latest dose day on or before it.
 
     Only usable dates and exact critical symptom names alert. Each alert key
-    (ssno, symptom, date) is stored once with its earliest entered_at in the
-    batch that first brings it. The latest dose day is an as-of lookup over the
+    (ssno, symptom, date) is stored once, in the batch that first brings it; an
+    earlier record that arrives later corrects the alert's entered_at on read. The latest dose day is an as-of lookup over the
     dose days of this batch's patients only. With ``dose_days`` (a table of
     `immunolytics.plans.incremental.store_dose_days` with ``dose_day_buckets``
     folders) a micro-batch reads only its patients' folders; without it, the
@@ -48,6 +48,7 @@ def critical_alerts(records: DataFrame, reg: Registry, out: str, dose_days: str
         usable = batch.withColumn("date", parse_date("date")).filter(F.col("date").isNotNull())
         first = (usable.join(critical, "symptom", "left_semi").groupBy(*KEYS)
                  .agg(F.min("entered_at").alias("entered_at")).persist())
+        write_load(first, f"{out}/recorded", load_id)
         new = _new_keys(spark, first, table, schema, load_id)
         if dose_days is None:
             days = (reg["vaccinated"].join(new.select("ssno").distinct(), "ssno", "left_semi")
@@ -60,7 +61,11 @@ def critical_alerts(records: DataFrame, reg: Registry, out: str, dose_days: str
         first.unpersist()
 
     run_to_end(records.writeStream.foreachBatch(batch_loads(process)), f"{out}/_checkpoint")
-    return published(spark, table, schema).drop("month")
+    recorded = published(spark, f"{out}/recorded", "ssno string, symptom string, date date, entered_at timestamp_ntz, _load string")
+    earliest = recorded.groupBy(*KEYS).agg(F.min("entered_at").alias("entered_at"))
+    alerts = published(spark, table, schema).drop("month", "entered_at").alias("a")
+    same = [F.col(f"a.{k}").eqNullSafe(earliest[k]) for k in KEYS]
+    return alerts.join(earliest, same).select(*[F.col(f"a.{k}") for k in KEYS], "entered_at", "last_dose_date")
 
 
 def diagnosis_quarantine(records: DataFrame, reg: Registry, out: str) -> DataFrame:

@@ -2,214 +2,138 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from immunolytics.registry import Registry
-from immunolytics.session import ship_package
-from immunolytics.streaming.common import (REAL_EVENTS_BEFORE, batch_loads, event_time, published, run_to_end,
-                                           stored_except, wall_clock, write_load)
+from immunolytics.streaming.common import batch_loads, event_time, published, run_to_end, wall_clock, write_load
 
-DOSE_STORE_SCHEMA = "date date, ssno string, station string, entered_at timestamp_ntz, _load string, month date"
+DOSE_SCHEMA = "date date, ssno string, station string, entered_at timestamp_ntz, _load string"
 
 
-def _months(df: DataFrame) -> list:
-    """Distinct dose months of a micro-batch (bounded by the calendar), for partition pruning."""
-    return [r[0] for r in df.select(F.trunc("date", "month")).distinct().collect()]
+def _store_batches(records: DataFrame, out: str, **tables) -> None:
+    """Store what each function of ``tables`` makes of every micro-batch as a load of its own, replaced when replayed.
 
-
-def dedup_doses(records: DataFrame, out: str) -> DataFrame:
-    """Store each dose (date, ssno) once, as first recorded, however often or late it arrives.
-
-    Within a micro-batch the earliest entered_at wins (then the smallest
-    station); a later batch appends only keys not stored yet, looking up just
-    the stored months its doses fall in. Returns the stored table.
+    Batches are stored without regard to each other and combined on read, so
+    results do not depend on the order in which files arrive or on how many runs read them.
     """
-    spark = records.sparkSession
-    table = f"{out}/doses"
-
     def process(batch: DataFrame, load_id: str) -> None:
-        best = (batch.groupBy("date", "ssno").agg(F.min(F.struct("entered_at", "station")).alias("m"))
-                .select("date", "ssno", "m.station", "m.entered_at").persist())
-        months = _months(best)
-        stored = (stored_except(spark, table, DOSE_STORE_SCHEMA, load_id)
-                  .filter(F.col("month").isin(months)).select("date", "ssno"))
-        new = best.join(stored, ["date", "ssno"], "left_anti").withColumn("month", F.trunc("date", "month"))
-        write_load(new, table, load_id, ["month"])
-        best.unpersist()
+        for name, reduce_batch in tables.items():
+            write_load(reduce_batch(batch), f"{out}/{name}", load_id)
 
     run_to_end(records.writeStream.foreachBatch(batch_loads(process)), f"{out}/_checkpoint")
-    return published(spark, table, DOSE_STORE_SCHEMA).drop("month")
 
 
-def daily_station_doses(records: DataFrame, end: DataFrame, out: str) -> DataFrame:
-    """Doses per (station, dose day), each day emitted once when it closes.
+def _first_recorded(doses: DataFrame) -> DataFrame:
+    """One row per dose (date, ssno): its earliest record, then the smallest station."""
+    return (doses.groupBy("date", "ssno").agg(F.min(F.struct("entered_at", "station")).alias("m"))
+            .select("date", "ssno", "m.station", "m.entered_at"))
 
-    A record counts for its day when entered before midnight at the start of
-    date + 8 days. Event time is that closing instant; the watermark trails it
-    by eight days, so a day's count is final and emitted once the stream has
-    moved past it, and its de-duplication state is dropped then. Later records
-    go to ``<out>/late``. ``end`` is the end-of-input punctuation. Returns the
-    emitted counts.
-    """
-    spark = records.sparkSession
-    ev = (records.unionByName(end).withColumn("_closes", F.to_timestamp(F.date_add("date", 8)))
-          .withWatermark("_closes", "8 days"))
-    real = ev.filter(F.col("_closes") < F.lit(REAL_EVENTS_BEFORE))
-    counted = real.filter(event_time("entered_at") < F.col("_closes"))
-    late = real.filter(event_time("entered_at") >= F.col("_closes")).drop("_closes")
-    counts = (counted.dropDuplicates(["date", "station", "ssno", "_closes"])
-              .groupBy("station", "date", "_closes").agg(F.count("*").alias("doses"))
-              .select("station", "date", "doses"))
-    run_to_end(counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/counts"),
-               f"{out}/_checkpoint_counts")
-    run_to_end(late.writeStream.outputMode("append").format("parquet").option("path", f"{out}/late"),
-               f"{out}/_checkpoint_late")
-    return spark.read.parquet(f"{out}/counts")
-
-
-def hourly_recording(records: DataFrame, end: DataFrame, out: str, lateness: str = "1 hour") -> DataFrame:
-    """Records entered and distinct patients per clock hour of entered_at.
 
-    Two chained window aggregations: rows per (hour, ssno), then per hour the
-    row total and the number of ssno groups, so distinct patients are exact
-    without holding a set per hour. Returns the emitted windows.
+def dedup_doses(records: DataFrame, out: str) -> DataFrame:
+    """Each dose (date, ssno) once, as first recorded, however often, late or out of order its records arrive.
+
+    Every micro-batch stores its own earliest records; the returned table takes
+    the earliest of all batches.
     """
-    spark = records.sparkSession
-    ev = records.unionByName(end).withColumn("_t", event_time("entered_at")).withWatermark("_t", lateness)
-    real = ev.filter(F.col("_t") < F.lit(REAL_EVENTS_BEFORE))
-    per_patient = real.groupBy(F.window("_t", "1 hour"), "ssno").agg(F.count("*").alias("_n"))
-    per_hour = (per_patient.groupBy("window").agg(F.sum("_n").alias("rows"), F.count("*").alias("patients"))
-                .select(wall_clock("window.start").alias("window_start"), wall_clock("window.end").alias("window_end"),
-                        "rows", "patients"))
-    run_to_end(per_hour.writeStream.outputMode("append").format("parquet").option("path", f"{out}/hours"),
-               f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/hours")
-
-
-def station_activity_sessions(records: DataFrame, end: DataFrame, out: str, gap_minutes: int = 30,
-                              lateness: str = "1 hour") -> DataFrame:
-    """Bursts of recording per station: runs of records with no pause of ``gap_minutes`` or more.
+    _store_batches(records, out, doses=_first_recorded)
+    return _first_recorded(published(records.sparkSession, f"{out}/doses", DOSE_SCHEMA))
+
 
-    Spark's session windows merge a record into a session when it falls within
-    the gap, end included, so the gap given to Spark is one microsecond short
-    and a record exactly ``gap_minutes`` after the previous one starts a new
-    burst; one microsecond is added back to the reported end. The state per
-    station is one open session, so a busy station does not accumulate rows.
+def daily_station_doses(records: DataFrame, out: str, complete: bool = True) -> DataFrame:
+    """Doses per (station, dose day), counting records entered before midnight at the start of date + 8 days.
+
+    Later records, and only those, go to ``<out>/late``. With ``complete`` all
+    days are returned; without it, only days that recording time has passed, so
+    that a count once returned can only change when records land out of order.
     """
-    spark = records.sparkSession
-    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
-    ev = records.unionByName(end).withColumn("_t", event_time("entered_at")).withWatermark("_t", lateness)
-    real = ev.filter(F.col("_t") < F.lit(REAL_EVENTS_BEFORE))
-    sessions = (real.groupBy(F.session_window("_t", gap), "station").agg(F.count("*").alias("n"))
-                .select("station", wall_clock("session_window.start").alias("session_start"),
-                        wall_clock(F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-                        "n"))
-    run_to_end(sessions.writeStream.outputMode("append").format("parquet").option("path", f"{out}/sessions"),
-               f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/sessions")
+    closes = F.date_add("date", 8).cast("timestamp_ntz")
 
+    def on_time(batch: DataFrame) -> DataFrame:
+        return (batch.filter(F.col("entered_at") < closes).groupBy("date", "ssno", "station")
+                .agg(F.max("entered_at").alias("entered_at")))
 
-STATE_OUT = "ssno string, doses long, first_date date, last_date date, last_station string, updated_at timestamp_ntz"
-STATE_KEPT = "dates array<date>, stations array<string>, updated_at timestamp_ntz"
+    _store_batches(records, out, doses=on_time, late=lambda batch: batch.filter(F.col("entered_at") >= closes))
+    doses = published(records.sparkSession, f"{out}/doses", DOSE_SCHEMA)
+    if not complete:
+        late = published(records.sparkSession, f"{out}/late", DOSE_SCHEMA)
+        latest = doses.select("entered_at").unionByName(late.select("entered_at")).agg(F.max("entered_at").alias("latest"))
+        doses = doses.join(F.broadcast(latest), closes <= F.col("latest"), "left_semi")
+    return doses.select("date", "station", "ssno").distinct().groupBy("station", "date").agg(F.count("*").alias("doses"))
 
 
-def _advance_state(key, chunks, state):
-    """Fold one patient's new records into their state: each dose day's smallest station and the latest entry.
+def hourly_recording(records: DataFrame, out: str) -> DataFrame:
+    """Records entered and distinct patients per clock hour of entered_at.
 
-    Each chunk is reduced with pandas (one smallest station per day, one latest
-    entry) before it meets the stored days, so a patient code holding a large
-    share of a micro-batch costs vectorised work, not a Python step per row.
-    Rows without a date do not make a dose day; a missing station loses to any
-    recorded one.
+    Micro-batches store their row counts per (hour, ssno), which add up; the
+    number of ssno groups of an hour is its number of patients.
     """
-    days, updated = {}, None
-    if state.exists:
-        dates, stations, updated = state.get
-        days = dict(zip(dates, stations))
-    for chunk in chunks:
-        dated = chunk[chunk["date"].notna()]
-        known = dated["station"].notna()
-        smallest = dated[known].groupby("date", sort=False)["station"].min()
-        for day, station in zip(smallest.index.tolist(), smallest.tolist()):
-            held = days.get(day)
-            if held is None or station < held:
-                days[day] = station
-        for day in dated.loc[~known, "date"].unique().tolist():
-            days.setdefault(day, None)
-        latest = chunk["entered_at"].max()
-        if not pd.isna(latest) and (updated is None or latest > updated):
-            updated = latest
-    ordered = sorted(days)
-    state.update((ordered, [days[d] for d in ordered], updated))
-    yield pd.DataFrame({"ssno": [key[0]], "doses": [len(ordered)],
-                        "first_date": [ordered[0] if ordered else None],
-                        "last_date": [ordered[-1] if ordered else None],
-                        "last_station": [days[ordered[-1]] if ordered else None], "updated_at": [updated]})
+    hour = F.date_trunc("hour", "entered_at").cast("timestamp_ntz")
+    _store_batches(records, out, hours=lambda batch: batch.filter("entered_at is not null").groupBy(hour.alias("hour"), "ssno")
+                   .agg(F.count("*").alias("n")))
+    stored = published(records.sparkSession, f"{out}/hours", "hour timestamp_ntz, ssno string, n long, _load string")
+    return (stored.groupBy("hour", "ssno").agg(F.sum("n").alias("n")).groupBy("hour")
+            .agg(F.sum("n").alias("rows"), F.count("*").alias("patients"))
+            .select(F.col("hour").alias("window_start"), (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "rows", "patients"))
 
 
-def patient_dose_state(records: DataFrame, out: str) -> DataFrame:
-    """Keep per ssno: dose days, first and last day, the last day's smallest station and the latest entry.
+def station_activity_sessions(records: DataFrame, out: str, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of recording per station: runs of records with no pause of ``gap_minutes`` or more.
 
-    The state is Spark-managed per ssno (dose days only, so bounded by the
-    calendar) and checkpointed. Each micro-batch upserts the changed patients
-    into ``<out>/state`` as a new load; the current table is the newest load of
-    each ssno, so the result does not depend on arrival order.
+    Micro-batches store their own bursts; on read, bursts of a station that lie
+    less than the gap apart are joined. Spark's session windows merge a record
+    that falls exactly at the gap's end, so the gap given to Spark is one
+    microsecond short, and added back to the reported end.
     """
-    spark = records.sparkSession
-    ship_package(spark)
-    table = f"{out}/state"
-    updates = records.groupBy("ssno").applyInPandasWithState(
-        _advance_state, STATE_OUT, STATE_KEPT, "Update", GroupStateTimeout.NoTimeout)
+    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
 
-    def process(batch: DataFrame, load_id: str) -> None:
-        write_load(batch, table, load_id)
+    def bursts(batch: DataFrame) -> DataFrame:
+        return (batch.withColumn("_t", event_time("entered_at")).groupBy(F.session_window("_t", gap), "station").agg(F.count("*").alias("n"))
+                .select("station", wall_clock("session_window.start").alias("session_start"),
+                        wall_clock(F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "n"))
 
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(batch_loads(process)), f"{out}/_checkpoint")
-    return current_state(spark, table)
+    _store_batches(records, out, bursts=bursts)
+    stored = published(records.sparkSession, f"{out}/bursts",
+                       "station string, session_start timestamp_ntz, session_end timestamp_ntz, n long, _load string")
+    in_order = Window.partitionBy("station").orderBy("session_start", "session_end")
+    earlier = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (stored.withColumn("_new", F.coalesce((F.col("session_start") >= earlier).cast("int"), F.lit(1)))
+            .withColumn("_burst", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("station", "_burst").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                              F.sum("n").alias("n")).drop("_burst"))
 
 
-def current_state(spark, table: str) -> DataFrame:
-    """The newest stored state row of each ssno."""
-    cols = ["doses", "first_date", "last_date", "last_station", "updated_at"]
-    stored = spark.read.schema(STATE_OUT + ", _load string").parquet(table)
-    newest = stored.groupBy("ssno").agg(F.max(F.struct("_load", *cols)).alias("s"))
-    return newest.select("ssno", *[F.col(f"s.{c}").alias(c) for c in cols])
+def patient_dose_state(records: DataFrame, out: str) -> DataFrame:
+    """Per ssno: dose days, first and last day, the last day's smallest station and the latest entry.
+
+    Micro-batches store the smallest station and latest entry per (ssno, date);
+    the state of a patient is their sum over all batches, at most one row per dose day and batch.
+    """
+    def days(doses: DataFrame) -> DataFrame:
+        return doses.groupBy("ssno", "date").agg(F.min("station").alias("station"), F.max("entered_at").alias("entered_at"))
+
+    _store_batches(records, out, days=days)
+    return days(published(records.sparkSession, f"{out}/days", DOSE_SCHEMA)).groupBy("ssno").agg(
+        F.count("date").alias("doses"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.max_by("station", "date").alias("last_station"), F.max("entered_at").alias("updated_at"))
 
 
 def dose_type_enrichment(records: DataFrame, reg: Registry, out: str) -> DataFrame:
-    """Doses enriched with session batch and vaccine type as they stream in; unmatched doses stored apart.
+    """Doses with the batch and vaccine type of their session; doses without a session are stored in ``<out>/unmatched``.
 
-    Each dose (date, station, ssno) is emitted once, with its earliest
-    entered_at; repeats in later batches are recognised from the stored keys of
-    the months they fall in. Returns the enriched table.
+    Each dose (date, station, ssno) is returned once per type variant, with the earliest
+    entered_at of all its records, in whichever order they arrive.
     """
-    spark = records.sparkSession
-    matched_t, unmatched_t = f"{out}/enriched", f"{out}/unmatched"
-    m_schema = "ssno string, date date, station string, batchid string, type string, entered_at timestamp_ntz, " \
-               "_load string, month date"
-    u_schema = "date date, station string, ssno string, entered_at timestamp_ntz, _load string, month date"
     sessions = reg.session_types()
+    keys = ["date", "station", "ssno"]
 
-    def process(batch: DataFrame, load_id: str) -> None:
-        doses = batch.groupBy("date", "station", "ssno").agg(F.min("entered_at").alias("entered_at")).persist()
-        months = _months(doses)
-        keys = ["date", "station", "ssno"]
-        seen = (stored_except(spark, matched_t, m_schema, load_id).select(*keys, "month")
-                .unionByName(stored_except(spark, unmatched_t, u_schema, load_id).select(*keys, "month"))
-                .filter(F.col("month").isin(months)).select(*keys))
-        new = doses.join(seen, keys, "left_anti").withColumn("month", F.trunc("date", "month"))
-        enriched = new.join(sessions, ["date", "station"]).select(
-            "ssno", "date", "station", "batchid", "type", "entered_at", "month")
-        unmatched = new.join(sessions.select("date", "station").distinct(), ["date", "station"], "left_anti")
-        write_load(enriched, matched_t, load_id, ["month"])
-        write_load(unmatched, unmatched_t, load_id, ["month"])
-        doses.unpersist()
+    def doses(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.min("entered_at").alias("entered_at"))
 
-    run_to_end(records.writeStream.foreachBatch(batch_loads(process)), f"{out}/_checkpoint")
-    return published(spark, matched_t, m_schema).drop("month")
+    _store_batches(records, out, enriched=lambda batch: doses(batch).join(sessions, ["date", "station"]).select(*keys, "batchid", "type", "entered_at"),
+                   unmatched=lambda batch: doses(batch).join(sessions, ["date", "station"], "left_anti"))
+    stored = published(records.sparkSession, f"{out}/enriched", f"batchid string, type string, {DOSE_SCHEMA}")
+    return stored.groupBy("ssno", "date", "station", "batchid", "type").agg(F.min("entered_at").alias("entered_at"))
 
 
 # DuckDB statements of what each stream has stored once its input is consumed.

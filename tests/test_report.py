@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import glob
+import os
+
+import pyarrow.parquet as pq
+import pytest
 
 from immunolytics.plans import report
+from immunolytics.plans.report import programme_report_run
+from immunolytics.registry import Registry
+from immunolytics.schema import TABLES
 from tests.fixture import registry
 
 
@@ -23,3 +30,13 @@ def test_rerun_builds_only_missing_and_rebuild_supersedes(spark, tmp_path):
     assert len(glob.glob(f"{target}/*/v-*")) == 2 * len(versions)
     latest = report.finished_reports(spark, target)
     assert all(loc not in versions for loc in [v.replace("file:", "") for v in latest.values()])
+
+
+def test_a_missing_column_stops_the_run_before_any_report(spark, odd, tmp_path):
+    for table in TABLES:
+        if table != "patient":
+            os.symlink(f"{odd}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    pq.write_table(pq.read_table(f"{odd}/patient.parquet").drop_columns(["gender"]), f"{tmp_path}/patient.parquet")
+    with pytest.raises(ValueError, match="patient.gender"):
+        programme_report_run(Registry.open(spark, str(tmp_path)), f"{tmp_path}/reports")
+    assert not os.path.exists(f"{tmp_path}/reports")

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
+from immunolytics.sources.sinks import publish_table
 from immunolytics.schema import TABLES
 from immunolytics.sources.jdbc import read_registry_database
 from immunolytics.sources.workbook import ingest_workbooks
@@ -86,3 +87,9 @@ def test_jdbc_round_trip(spark):
     for t in TABLES:
         assert sorted(map(tuple, back[t].collect()), key=repr) == sorted(map(tuple, reg[t].collect()), key=repr), t
     assert back["vaccinated"].rdd.getNumPartitions() >= 3
+
+
+def test_a_published_table_is_replaced(spark, tmp_path):
+    for version, rows in enumerate(([(1, "a"), (2, "b")], [(3, "c")])):
+        publish_table(spark.createDataFrame(rows, "id int, name string"), "published_numbers", f"{tmp_path}/v{version}")
+        assert sorted(map(tuple, spark.table("published_numbers").collect())) == rows

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import re
 
@@ -12,10 +11,9 @@ import pytest
 
 from immunolytics.plans.incremental import dose_days_of, store_dose_days
 from immunolytics.registry import Registry
-from immunolytics.schema import RAW_SCHEMAS
 from immunolytics.streaming import diagnoses as sd
 from immunolytics.streaming import doses as sv
-from immunolytics.streaming.common import END_OF_INPUT, end_of_input, table_stream
+from immunolytics.streaming.common import table_stream
 from tests.conftest import duckdb_rows, rows_of
 
 PARTS = 4
@@ -41,10 +39,10 @@ def _land(paths, folder):
         os.replace(p, f"{folder}/in/{os.path.basename(p)}")
 
 
-def _twice(spark, source, table, tmp_path, run):
+def _twice(spark, source, table, tmp_path, run, newest_first=False):
     """Run the stream over the first half of the files, then again after the rest land."""
     folder = str(tmp_path)
-    paths = _split(source, table, folder)
+    paths = _split(source, table, folder)[::-1 if newest_first else 1]
     _land(paths[: PARTS // 2], folder)
     stream = lambda: table_stream(spark, f"{folder}/in", table, files=f"{table}-*.parquet", max_files_per_trigger=1)
     run(stream(), folder, last=False)
@@ -52,31 +50,29 @@ def _twice(spark, source, table, tmp_path, run):
     return run(stream(), folder, last=True)
 
 
-def _end(spark, folder, last):
-    """The end-of-input punctuation once all files have landed; before that, an empty stream."""
-    if last:
-        return end_of_input(spark, f"{folder}/end-input", "vaccinated", date=dt.date(9999, 11, 1),
-                            entered_at=END_OF_INPUT)
-    os.makedirs(f"{folder}/no-end", exist_ok=True)
-    return spark.readStream.schema(RAW_SCHEMAS["vaccinated"]).parquet(f"{folder}/no-end")
+def test_stream_reads_a_folder_of_part_files(spark, odd, tmp_path):
+    spark.read.parquet(f"{odd}/vaccinated.parquet").repartition(3).write.parquet(f"{tmp_path}/vaccinated.parquet")
+    got = sv.dedup_doses(table_stream(spark, str(tmp_path), "vaccinated"), f"{tmp_path}/out")
+    assert rows_of(tuple(r) for r in got.collect()) == rows_of(duckdb_rows(odd, sv.STREAM_DOSE_DEDUP_SQL))
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
 @pytest.mark.parametrize("name", ["dedup", "daily", "sessions", "hourly", "state", "enrich"])
-def test_dose_streams_survive_restart(spark, odd, tmp_path, name):
+def test_dose_streams_survive_restart(spark, odd, tmp_path, name, newest_first):
     reg = Registry.open(spark, odd)
     runs = {
         "dedup": (lambda s, f, last: sv.dedup_doses(s, f"{f}/out"), sv.STREAM_DOSE_DEDUP_SQL),
-        "daily": (lambda s, f, last: sv.daily_station_doses(s, _end(spark, f, last), f"{f}/out"),
+        "daily": (lambda s, f, last: sv.daily_station_doses(s, f"{f}/out"),
                   sv.STREAM_DAILY_STATION_DOSES_SQL),
-        "sessions": (lambda s, f, last: sv.station_activity_sessions(s, _end(spark, f, last), f"{f}/out"),
+        "sessions": (lambda s, f, last: sv.station_activity_sessions(s, f"{f}/out"),
                      sv.STREAM_STATION_ACTIVITY_SESSIONS_SQL),
-        "hourly": (lambda s, f, last: sv.hourly_recording(s, _end(spark, f, last), f"{f}/out"),
+        "hourly": (lambda s, f, last: sv.hourly_recording(s, f"{f}/out"),
                    sv.STREAM_HOURLY_RECORDING_SQL),
         "state": (lambda s, f, last: sv.patient_dose_state(s, f"{f}/out"), sv.STREAM_PATIENT_DOSE_STATE_SQL),
         "enrich": (lambda s, f, last: sv.dose_type_enrichment(s, reg, f"{f}/out"), sv.STREAM_DOSE_TYPE_ENRICHMENT_SQL),
     }
     run, sql = runs[name]
-    got = _twice(spark, odd, "vaccinated", tmp_path, run)
+    got = _twice(spark, odd, "vaccinated", tmp_path, run, newest_first)
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(duckdb_rows(odd, sql))
 
 
@@ -87,8 +83,9 @@ def _alerts_with_dose_days(spark, reg, records, folder):
     return sd.critical_alerts(records, reg, f"{folder}/out", dose_days=f"{folder}/dose-days", dose_day_buckets=3)
 
 
-@pytest.mark.parametrize("name", ["alerts", "alerts_bucketed", "quarantine", "weekly"])
-def test_diagnosis_streams_survive_restart(spark, odd, tmp_path, name):
+@pytest.mark.parametrize(("name", "newest_first"), [("alerts", False), ("alerts", True), ("alerts_bucketed", False),
+                                                   ("quarantine", False), ("weekly", True)])
+def test_diagnosis_streams_survive_restart(spark, odd, tmp_path, name, newest_first):
     reg = Registry.open(spark, odd)
     runs = {
         "alerts": (lambda s, f, last: sd.critical_alerts(s, reg, f"{f}/out"), sd.STREAM_CRITICAL_ALERTS_SQL),
@@ -98,7 +95,7 @@ def test_diagnosis_streams_survive_restart(spark, odd, tmp_path, name):
         "weekly": (lambda s, f, last: sd.weekly_symptom_counts(s, f"{f}/out"), sd.STREAM_WEEKLY_SYMPTOM_COUNTS_SQL),
     }
     run, sql = runs[name]
-    got = _twice(spark, odd, "diagnosis", tmp_path, run)
+    got = _twice(spark, odd, "diagnosis", tmp_path, run, newest_first)
     assert rows_of(tuple(r) for r in got.collect()) == rows_of(duckdb_rows(odd, sql))
 
 
@@ -117,39 +114,3 @@ def test_dose_day_lookup_reads_only_the_patients_buckets(spark, odd, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "bucket#" in line)
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (IN|=) ", scan), scan
-
-
-class _State:
-    """A stand-in for Spark's per-group state holder, enough to drive the fold function."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def test_dose_state_fold_matches_a_row_by_row_fold():
-    import pandas as pd
-    d1, d2, d3 = dt.date(2021, 3, 1), dt.date(2021, 4, 1), dt.date(2021, 5, 1)
-    t = dt.datetime(2021, 6, 1)
-    first = pd.DataFrame({"date": [d2, d1, d2, d2], "station": ["B", "C", None, "A"],
-                          "entered_at": [t, t + dt.timedelta(hours=1), t, t]})
-    # A hot patient: many rows on one day, including a row without a station.
-    second = pd.DataFrame({"date": [d3] * 500 + [d1], "station": [f"S{i % 7}" for i in range(500)] + ["A"],
-                           "entered_at": [t] * 501})
-    state = _State()
-    (out1,) = list(sv._advance_state(("p1",), iter([first]), state))
-    assert out1.iloc[0].tolist()[:5] == ["p1", 2, d1, d2, "A"]
-    (out2,) = list(sv._advance_state(("p1",), iter([second]), state))
-    assert out2.iloc[0].tolist()[:5] == ["p1", 3, d1, d3, "S0"]
-    assert out2.iloc[0]["updated_at"] == t + dt.timedelta(hours=1)
-    assert state.get[1] == ["A", "A", "S0"]
