@@ -202,9 +202,12 @@ def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
     a, b = groups.alias("a"), groups.alias("b")
     meetings = a.join(b, F.expr(f"""a.token = b.token and a.component < b.component and 100 * a.high >= 75 * b.low and 100 * b.high >= 75 * a.low
         and least(a.room, b.room) + {MOST_MATCHES - 1} >= {_needed('a.low', 'b.low')}""")).select(
-        F.col("a.token").alias("met"), F.col("a.component").alias("one"), F.col("b.component").alias("other"))
+        F.col("a.token").alias("met"), F.col("a.component").alias("one"), F.col("b.component").alias("other"),
+        F.col("b.low").alias("low"), F.col("b.high").alias("high"), F.col("b.room").alias("room"))
     x, y = placed.alias("x"), placed.alias("y")
-    left = (meetings.join(x, F.expr("x.token = met and x.component = one"))
+    # Only members that the other component's best sizes and positions leave room for go on.
+    left = (meetings.join(x, F.expr(f"""x.token = met and x.component = one and 100 * x.n >= 75 * low and 100 * high >= 75 * x.n
+                and least(x.n - x.position, room) + x.matches - 1 >= {_needed('x.n', 'low')}"""))
             .select("met", "other", *[F.col(f"x.{c}").alias(f"x_{c}") for c in ("set_id", "n", "matches", "position")]))
     candidates = left.join(y, F.expr(f"""y.token = met and y.component = other and 100 * least(x_n, y.n) >= 75 * greatest(x_n, y.n)
         and least(x_n - x_position, y.n - y.position) + least(x_matches, y.matches) - 1 >= {_needed('x_n', 'y.n')}"""))
