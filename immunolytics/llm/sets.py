@@ -8,7 +8,7 @@ component, or when a bound rules a link out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,30 +128,57 @@ def _needed(a: str, b: str) -> str:
     return f"ceil(3 * ({a} + {b}) / 7)"
 
 
-def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The pairs (``src``, ``dst`` set ids) that link, by exact intersection of their shingle sets.
+def parity_words(own: np.ndarray) -> np.ndarray:
+    """A bitmap of at least two bits per shingle; a bit is set when an odd number of shingles fall on it.
 
-    Only texts that stand in a pair are read again.
+    Bits in which the bitmaps of two sets differ are never more than the
+    shingles that only one of the sets has. A bitmap of double length folds to
+    the shorter one by combining its halves.
     """
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
-    chosen = members.join(wanted, "set_id", "left_semi").select("set_id", F.col("first_id").alias("_id")).checkpoint()
+    length = 1 << max(0, (len(own) // 32).bit_length())
+    odd = np.bincount((own & np.uint64(length - 1)).astype(np.int64) * 64 + (own >> np.uint64(58)).astype(np.int64), minlength=64 * length) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def compared(pairs: DataFrame, members: DataFrame, docs: DataFrame, width: int, summary: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``pairs`` (``src``, ``dst`` set ids) with the size and the ``summary`` of both sets: ``m``, ``a`` and ``n``, ``b``.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Only texts that stand in a pair are read again. While the pairs are few
+    enough to be sent to every task, each summary is shuffled once, to its ``src``.
+    """
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch["text"]):
                 hashes, at = shingle_hashes(data, offsets, width)
-                own = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(at[:-1], at[1:])]
+                own = [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:])]
+                words = [summary(o).view(np.int64) for o in own]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["set_id"].slice(row, len(own)),
-                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate(own)))],
-                    ["set_id", "shingles"])
+                    [batch["set_id"].slice(row, len(own)), pa.array([len(o) for o in own], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, words)]), pa.int32()), pa.array(np.concatenate(words)))],
+                    ["set_id", "size", "words"])
+
+    def side(name: str, size: str, words: str) -> DataFrame:
+        wanted = pairs.select(F.col(name).alias("set_id")).distinct()
+        chosen = members.join(wanted, "set_id", "left_semi").select("set_id", F.col("first_id").alias("_id")).checkpoint()
+        return (docs.join(broadcast_if_small(chosen, _IDS), "_id").select("set_id", "text")
+                .mapInArrow(summaries, "set_id long, size long, words array<long>").toDF(name, size, words))
 
-    full = (docs.join(broadcast_if_small(chosen, _IDS), docs["_id"] == chosen["_id"]).select("set_id", "text")
-            .mapInArrow(sets, "set_id long, shingles array<long>"))
-    both = (pairs.join(full.select(F.col("set_id").alias("src"), F.col("shingles").alias("a")), "src")
-            .join(full.select(F.col("set_id").alias("dst"), F.col("shingles").alias("b")), "dst")
-            .withColumn("shared", F.size(F.array_intersect("a", "b"))))
-    return both.filter("100 * shared >= 75 * (size(a) + size(b) - shared)").select("src", "dst")
+    return side("dst", "n", "b").join(broadcast_if_small(pairs, _IDS), "dst").join(side("src", "m", "a"), "src")
+
+
+def possible(pairs: DataFrame, members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The pairs that parity bitmaps, a thirtieth of the sets in size, do not rule out. No link is lost."""
+    length = "least(size(a), size(b))"
+    folded = [f"if(size({x}) > {length}, zip_with(slice({x}, 1, {length}), slice({x}, {length} + 1, {length}), (p, q) -> p ^ q), {x})" for x in "ab"]
+    differing = f"aggregate(zip_with({folded[0]}, {folded[1]}, (p, q) -> bit_count(p ^ q)), 0, (total, bits) -> total + bits)"
+    return (compared(pairs, members, docs, width, parity_words)
+            .filter(f"100 * least(m, n) >= 75 * greatest(m, n) and 7 * {differing} <= m + n").select("src", "dst").checkpoint())
+
+
+def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The pairs (``src``, ``dst`` set ids) that link, by exact intersection of their shingle sets."""
+    both = compared(pairs, members, docs, width, lambda own: own).withColumn("shared", F.size(F.array_intersect("a", "b")))
+    return both.filter("100 * shared >= 75 * (m + n - shared)").select("src", "dst")
 
 
 def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -171,15 +198,18 @@ def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
        forming their pairs.
     3. What is left are pairs in different components. They are formed only if
        sizes and positions of the shared shingles leave room for a link, and
-       verified only if they match as often as their prefixes ask.
+       verified only if they match as often as their prefixes ask and small
+       bitmaps of their sets do not rule the link out.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    rows = shingle_prefixes(docs, shingle_sketch(docs, width), width).checkpoint()
+    prefixes = shingle_prefixes(docs, shingle_sketch(docs, width), width)
+    # The prefixes are computed twice, as storing them takes half the size of the texts.
+    rows = prefixes.select("doc_id", "n_shingles", "set_id").checkpoint()
     members = (rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).filter("first_id is not null"))
     by_token = Window.partitionBy("token").orderBy(F.desc("common"), "set_id")
-    postings = (rows.filter("n_shingles > 0 and doc_id is not null")
+    postings = (prefixes.filter("n_shingles > 0 and doc_id is not null")
                 .select("set_id", F.col("n_shingles").cast("int").alias("n"), F.col("matches").cast("int").alias("matches"), F.col("common").cast("int").alias("common"),
                         F.posexplode("prefix").alias("position", "token"))
                 .withColumns({"hub": F.first(F.struct("set_id", "n", "position")).over(by_token), "previous": F.lag("set_id").over(by_token),
@@ -192,13 +222,15 @@ def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
             .select(F.col("hub.set_id").alias("src"), F.col("set_id").alias("dst")).distinct().checkpoint())
     links = verified(near, members, numbered, width).checkpoint()
     labels = connected_components(links)
-    placed = (postings.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")).drop("hub").checkpoint())
+    # Shingles that only one component holds bring no new pairs.
+    holders = Window.partitionBy("token")
+    placed = (postings.drop("hub").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id"))
+              .withColumns({"first": F.min("component").over(holders), "last": F.max("component").over(holders)})
+              .filter("first != last").drop("first", "last").checkpoint())
     # Components that meet in a shingle, with the best sizes and positions of their members.
     groups = placed.groupBy("token", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"),
                                                       F.max(F.col("n") - F.col("position")).alias("room"))
-    mixed_tokens = groups.groupBy("token").agg(F.count("*").alias("parts")).filter("parts > 1").select("token")
-    groups = groups.join(mixed_tokens, "token", "left_semi")
     a, b = groups.alias("a"), groups.alias("b")
     meetings = a.join(b, F.expr(f"""a.token = b.token and a.component < b.component and 100 * a.high >= 75 * b.low and 100 * b.high >= 75 * a.low
         and least(a.room, b.room) + {MOST_MATCHES - 1} >= {_needed('a.low', 'b.low')}""")).select(
@@ -214,7 +246,7 @@ def shingle_components(docs: DataFrame, width: int = 5) -> DataFrame:
     pairs = (candidates.groupBy(F.col("x_set_id").alias("src"), F.col("y.set_id").alias("dst"))
              .agg(F.count("*").alias("found"), F.first(F.least("x_matches", "y.matches")).alias("asked"), F.first(F.least("x_n", "y.n")).alias("smaller"))
              .filter("found >= least(asked, ceil(0.75 * smaller))").select("src", "dst").checkpoint())
-    labels = connected_components(links.unionByName(verified(pairs, members, numbered, width)))
+    labels = connected_components(links.unionByName(verified(possible(pairs, members, numbered, width), members, numbered, width)))
     names = (members.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")).checkpoint())
     smallest = names.groupBy("component").agg(F.min("first_id").alias("component_id"))

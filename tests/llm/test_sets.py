@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from immunolytics.llm.sets import shingle_component_report, shingle_components
+from immunolytics.llm.sets import parity_words, shingle_component_report, shingle_components
 from tests.llm.conftest import ODD
 
 
@@ -60,3 +61,14 @@ def test_odd_rows(make_docs):
     assert len(got) == len(ODD)
     assert {(r.doc_id, r.n_shingles) for r in got if r.doc_id in (1, 2, 3)} == {(1, 0), (2, 0), (3, 0)}
     assert shingle_components(make_docs([])).count() == 0
+
+
+def test_parity_bitmaps_never_overstate_the_difference():
+    random = np.random.default_rng(5)
+    for size in (0, 1, 30, 33, 500, 5000):
+        own = np.unique(random.integers(0, 2**64, size, np.uint64))
+        other = np.concatenate([own[size // 10:], random.integers(0, 2**64, size // 8, np.uint64)])
+        a, b = sorted((parity_words(own), parity_words(other)), key=len)
+        if len(b) > len(a):
+            b = b[:len(a)] ^ b[len(a):]
+        assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= size // 10 + size // 8
