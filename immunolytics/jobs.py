@@ -4,7 +4,8 @@ Every function takes a `SparkSession` and the folder holding
 ``<table>.parquet`` for the twelve registry tables, and returns the lazy
 result with the analysis' default parameters. Jobs that store results write
 them under a fresh folder in the shared checkpoint location and return the
-stored table.
+stored table. Loads, streams and the report run take an optional ``target``:
+given the folder of an earlier run, they continue it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ def _reg(spark: SparkSession, data_dir: str) -> Registry:
     return Registry.open(spark, data_dir)
 
 
+def _run_dir(spark: SparkSession, purpose: str, target: str | None) -> str:
+    """The folder of an earlier run to continue, or a fresh one."""
+    return target or new_run_dir(spark, purpose)
+
+
 # Staffing
 def staff_on_duty(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.staff_on_duty(_reg(spark, data_dir))
@@ -286,24 +292,24 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_lengths(_reg(spark, data_dir))
 
 
-def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_registry(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Validates and, when clean, publishes the typed tables under a fresh folder; returns the violations."""
-    return quality.load_registry(_reg(spark, data_dir), new_run_dir(spark, "load-registry"))
+    return quality.load_registry(_reg(spark, data_dir), _run_dir(spark, "load-registry", target))
 
 
 # Incremental loads and stored layouts
-def append_new_doses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.append_new_doses(_reg(spark, data_dir), f"{new_run_dir(spark, 'append-doses')}/vaccinated")
+def append_new_doses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return incremental.append_new_doses(_reg(spark, data_dir), f"{_run_dir(spark, 'append-doses', target)}/vaccinated")
 
 
-def append_new_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_diagnoses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     return incremental.append_new_diagnoses(_reg(spark, data_dir),
-                                            f"{new_run_dir(spark, 'append-diagnoses')}/diagnosis")
+                                            f"{_run_dir(spark, 'append-diagnoses', target)}/diagnosis")
 
 
-def store_doses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_doses_by_month(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     return incremental.store_doses_by_month(_reg(spark, data_dir),
-                                            f"{new_run_dir(spark, 'doses-by-month')}/vaccinated")
+                                            f"{_run_dir(spark, 'doses-by-month', target)}/vaccinated")
 
 
 def number_dose_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,9 +318,9 @@ def number_dose_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(result, f"{new_run_dir(spark, 'number-doses')}/vaccinated_numbered")
 
 
-def merge_batch_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_batch_locations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     return incremental.merge_batch_locations(_reg(spark, data_dir),
-                                             f"{new_run_dir(spark, 'batch-locations')}/batch_location")
+                                             f"{_run_dir(spark, 'batch-locations', target)}/batch_location")
 
 
 # Approximate and sampled answers
@@ -342,58 +348,59 @@ def late_dose_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_dose_records(_reg(spark, data_dir))
 
 
-# Streaming: each job streams the raw table files from the folder into a fresh
+# Streaming: each job streams the raw table files from the folder into its
 # run folder, runs until the available records are consumed, and returns what
 # the stream stored.
-def stream_dose_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dose_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     _reg(spark, data_dir)
-    return sdoses.dedup_doses(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "dose-dedup"))
+    return sdoses.dedup_doses(table_stream(spark, data_dir, "vaccinated"), _run_dir(spark, "dose-dedup", target))
 
 
-def stream_daily_station_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_station_doses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     _reg(spark, data_dir)
-    return sdoses.daily_station_doses(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "daily-station-doses"))
+    return sdoses.daily_station_doses(table_stream(spark, data_dir, "vaccinated"), _run_dir(spark, "daily-station-doses", target))
 
 
-def stream_hourly_recording(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_recording(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     _reg(spark, data_dir)
-    return sdoses.hourly_recording(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "hourly-recording"))
+    return sdoses.hourly_recording(table_stream(spark, data_dir, "vaccinated"), _run_dir(spark, "hourly-recording", target))
 
 
-def stream_station_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_activity_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     _reg(spark, data_dir)
-    return sdoses.station_activity_sessions(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "activity-sessions"))
+    return sdoses.station_activity_sessions(table_stream(spark, data_dir, "vaccinated"), _run_dir(spark, "activity-sessions", target))
 
 
-def stream_patient_dose_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_dose_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     _reg(spark, data_dir)
-    return sdoses.patient_dose_state(table_stream(spark, data_dir, "vaccinated"), new_run_dir(spark, "dose-state"))
+    return sdoses.patient_dose_state(table_stream(spark, data_dir, "vaccinated"), _run_dir(spark, "dose-state", target))
 
 
-def stream_dose_type_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dose_type_enrichment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     reg = _reg(spark, data_dir)
     return sdoses.dose_type_enrichment(table_stream(spark, data_dir, "vaccinated"), reg,
-                                       new_run_dir(spark, "dose-enrichment"))
+                                       _run_dir(spark, "dose-enrichment", target))
 
 
-def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     reg = _reg(spark, data_dir)
-    out = new_run_dir(spark, "alerts")
-    incremental.store_dose_days(reg, f"{out}/dose-days")
+    out = _run_dir(spark, "alerts", target)
+    buckets = incremental.dose_day_buckets(reg)
+    incremental.store_dose_days(reg, f"{out}/dose-days", buckets)
     return sdiag.critical_alerts(table_stream(spark, data_dir, "diagnosis"), reg, f"{out}/stream",
-                                 dose_days=f"{out}/dose-days")
+                                 dose_days=f"{out}/dose-days", dose_day_buckets=buckets)
 
 
-def stream_diagnosis_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_diagnosis_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     reg = _reg(spark, data_dir)
     return sdiag.diagnosis_quarantine(table_stream(spark, data_dir, "diagnosis"), reg,
-                                      new_run_dir(spark, "diagnosis-quarantine"))
+                                      _run_dir(spark, "diagnosis-quarantine", target))
 
 
-def stream_weekly_symptom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_symptom_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     _reg(spark, data_dir)
     return sdiag.weekly_symptom_counts(table_stream(spark, data_dir, "diagnosis"),
-                                       new_run_dir(spark, "weekly-symptoms"))
+                                       _run_dir(spark, "weekly-symptoms", target))
 
 
 # Learned estimates
@@ -416,5 +423,5 @@ def reserve_by_station_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.reserve_by_station_model(_reg(spark, data_dir))
 
 
-def programme_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.programme_report_run(_reg(spark, data_dir), new_run_dir(spark, "programme-reports"))
+def programme_report_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return report.programme_report_run(_reg(spark, data_dir), _run_dir(spark, "programme-reports", target))

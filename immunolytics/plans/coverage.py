@@ -144,15 +144,15 @@ SELECT ssno, date, prev_date, CAST(date - prev_date AS INTEGER) AS gap_days FROM
 def mixed_schedule_patients(reg: Registry) -> DataFrame:
     """Patients whose two earliest typed dose dates carry different vaccine types.
 
-    The two earliest dates come from two grouped minima, not a ranking window.
+    The typed doses are read once: dates are ranked per patient over distinct
+    (date, type) rows, of which a patient has at most a few per calendar day.
     """
-    day_types = reg.typed_doses().select("ssno", "date", "type").distinct()
-    first = day_types.groupBy("ssno").agg(F.min("date").alias("date1"))
-    second = (day_types.join(first, "ssno").filter(F.col("date") > F.col("date1"))
-              .groupBy("ssno", "date1").agg(F.min("date").alias("date2")))
-    t1 = day_types.select("ssno", F.col("date").alias("date1"), F.col("type").alias("type1"))
-    t2 = day_types.select("ssno", F.col("date").alias("date2"), F.col("type").alias("type2"))
-    return (second.join(t1, ["ssno", "date1"]).join(t2, ["ssno", "date2"])
+    day_types = reg.typed_doses().filter(F.col("ssno").isNotNull()).select("ssno", "date", "type").distinct()
+    ranked = day_types.withColumn("_day", F.dense_rank().over(Window.partitionBy("ssno").orderBy("date")))
+    first, second = (F.collect_set(F.when(F.col("_day") == day, F.struct("date", "type"))) for day in (1, 2))
+    return (ranked.filter(F.col("_day") <= 2).groupBy("ssno").agg(first.alias("_first"), second.alias("_second"))
+            .select("ssno", F.inline("_first").alias("date1", "type1"), "_second")
+            .select("ssno", "date1", "type1", F.inline("_second").alias("date2", "type2"))
             .filter(F.col("type1") != F.col("type2"))
             .select("ssno", "date1", "type1", "date2", "type2"))
 

@@ -8,14 +8,15 @@ rerun of the same increment replaces only its own partition.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunolytics.operators import dense_positions, latest_per_key
 from immunolytics.plans.quality import split_diagnoses
 from immunolytics.registry import Registry
-from immunolytics.sources.sinks import read_table_or_empty, replace_table, write_load
+from immunolytics.sources.sinks import read_table_or_empty, write_load
 
 DEFAULT_CUTOFF = dt.datetime(2022, 1, 1)
 DOSE_SCHEMA = "date date, station string, ssno string, _load string"
@@ -103,9 +104,11 @@ SELECT * FROM s UNION ALL (SELECT * FROM i EXCEPT SELECT * FROM s)
 def store_doses_by_month(reg: Registry, table: str) -> DataFrame:
     """Store distinct doses in one folder per dose month, replacing only the months written.
 
-    Returns one row per stored month: doses and distinct people.
+    Rows meet by month before the write, large months over several tasks, so a
+    month is stored in few files. Returns one row per stored month: doses and
+    distinct people.
     """
-    doses = reg.doses().withColumn("month", F.trunc("date", "month"))
+    doses = reg.doses().withColumn("month", F.trunc("date", "month")).hint("rebalance", "month")
     (doses.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table))
     stored = reg.spark.read.parquet(table).withColumn("month", F.col("month").cast("date"))
@@ -118,10 +121,15 @@ FROM (SELECT DISTINCT date, station, ssno FROM vaccinated) GROUP BY 1
 """
 
 
-# Folders of the patient-bucketed dose-day table; pick it so that one folder holds a few hundred MB.
+# Folders of the patient-bucketed dose-day table where the caller names no number.
 DOSE_DAY_BUCKETS = 64
 
 
+def dose_day_buckets(reg: Registry, rows: int = 10_000_000) -> int:
+    """The number of folders that leaves about ``rows`` dose records, some hundred MB, in each."""
+    return max(1, -(-reg["vaccinated"].count() // rows))
+
+
 def patient_bucket(ssno, buckets: int) -> Column:
     """The folder of a patient in a patient-bucketed table: a hash of ssno modulo ``buckets``."""
     return F.pmod(F.xxhash64(ssno), F.lit(buckets))
@@ -133,12 +141,12 @@ def store_dose_days(reg: Registry, table: str, buckets: int = DOSE_DAY_BUCKETS)
     A lookup of some patients' dose days then reads only their folders and,
     within those, only row groups whose ssno range can hold them. Days are made
     distinct before they are bucketed, so a patient code holding many records
-    adds at most one row per day; each folder is written by one task as one
-    file. Rewriting replaces the folders written and keeps the others.
+    adds at most one row per day; a large folder is written by several tasks.
+    Rewriting replaces the folders written and keeps the others.
     """
     days = (reg["vaccinated"].select("ssno", "date").distinct()
             .withColumn("bucket", patient_bucket("ssno", buckets)))
-    (days.repartition(buckets, "bucket").sortWithinPartitions("bucket", "ssno", "date")
+    (days.hint("rebalance", "bucket").sortWithinPartitions("bucket", "ssno", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
 
 
@@ -183,19 +191,25 @@ LOCATION_SCHEMA = "batchid string, location string, since date, logid bigint"
 
 
 def merge_batch_locations(reg: Registry, table: str) -> DataFrame:
-    """Merge the transport log into a stored location table one year of departures at a time.
+    """Merge the moves of the transport log into the stored locations and return the merged table.
 
-    Each merge writes a new version folder of the table and reads it back, so
-    lineage never grows with the number of increments. Returns the final table.
+    The newest version under ``table`` is the stored table; a call with later
+    moves continues from it, and a call with the same moves leaves its rows as
+    they are. Each merge writes a new version folder, which readers see only
+    once it is complete.
     """
     spark = reg.spark
-    log = reg["transportlog"]
-    years = sorted(r[0] for r in log.select(F.year("datedep")).distinct().collect())  # one per calendar year
-    current = spark.createDataFrame([], LOCATION_SCHEMA)
-    for k, year in enumerate(years):
-        increment = log.filter(F.year("datedep") == year) if year is not None else log.filter(F.col("datedep").isNull())
-        current = replace_table(merge_moves(current, increment), f"{table}/v={k:05d}")
-    return current
+    merged = merge_moves(stored_batch_locations(spark, table), reg["transportlog"])
+    location = f"{table}/version={time.time_ns()}"
+    merged.write.mode("errorifexists").parquet(location)
+    return spark.read.schema(LOCATION_SCHEMA).parquet(location)
+
+
+def stored_batch_locations(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version written by `merge_batch_locations`, or no rows when there is none."""
+    versions = read_table_or_empty(spark, table, f"{LOCATION_SCHEMA}, version bigint")
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == F.lit(newest)).drop("version")
 
 
 MERGE_BATCH_LOCATIONS_SQL = """

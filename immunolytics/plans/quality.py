@@ -289,7 +289,7 @@ def load_registry(reg: Registry, target: str) -> DataFrame:
     violation summary.
     """
     spark = reg.spark
-    attempt = f"{target}/v-{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    attempt = f"{target}/v-{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     tables, rejected = conform({t: reg[t] for t in TABLES})
     typed = {t: tables[t].select(*[F.col(f.name).cast(f.dataType) for f in STORED_SCHEMAS[t].fields])
              for t in TABLES}
@@ -298,7 +298,7 @@ def load_registry(reg: Registry, target: str) -> DataFrame:
     if not rows:
         for t in TABLES:
             if t in MONTH_PARTITIONED:
-                (typed[t].withColumn("month", F.trunc(MONTH_PARTITIONED[t], "month")).write.mode("errorifexists")
+                (typed[t].withColumn("month", F.trunc(MONTH_PARTITIONED[t], "month")).hint("rebalance", "month").write.mode("errorifexists")
                  .partitionBy("month").parquet(f"{attempt}/{t}"))
             else:
                 typed[t].write.mode("errorifexists").parquet(f"{attempt}/{t}")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immunolytics.plans import coverage, logistics, safety, staffing
+from immunolytics.plans.quality import load_registry
 from immunolytics.registry import Registry
 from immunolytics.schema import RAW_SCHEMAS, TABLES
+from immunolytics.sources.sinks import point_table
 
 # The reports of one run, with their default parameters, in run order.
 REPORTS: dict[str, Callable[[Registry], DataFrame]] = {
@@ -81,8 +83,10 @@ def programme_report_run(reg: Registry, target: str, rebuild: bool = False) -> D
     marked finished; a rerun after a stop builds only the reports without a
     finished version, and ``rebuild`` writes new versions of all of them, which
     replace the earlier ones for every reader. Nothing is deleted.
-    ``patient_status`` is also published as the view ``patientstatus``. Row
-    counts are read back from the stored versions in one job.
+    The catalog table named like a report holds its newest version, and
+    ``load_violations`` the violation summary of loading the registry, which
+    stops nothing. ``patient_status`` is also published as the view
+    ``patientstatus``. Row counts are read back from the stored versions in one job.
     """
     spark = reg.spark
     problems = schema_problems(reg)
@@ -95,8 +99,8 @@ def programme_report_run(reg: Registry, target: str, rebuild: bool = False) -> D
     if len(done) < len(REPORTS):
         for frame in shared:
             frame.persist()
-    counts = []
-    for name, build in REPORTS.items():
+
+    def stored(name: str, build: Callable[[Registry], DataFrame]) -> DataFrame:
         location = done.get(name)
         if location is None:
             location = f"{target}/{name}/v-{stamp}-{uuid.uuid4().hex[:6]}"
@@ -104,12 +108,20 @@ def programme_report_run(reg: Registry, target: str, rebuild: bool = False) -> D
             marker = [(name, location, stamp)]
             (spark.createDataFrame(marker, "report string, location string, written_at string").coalesce(1)
              .write.mode("errorifexists").json(f"{target}/_done/{name}-{location.rsplit('/', 1)[1]}"))
-        stored = spark.read.parquet(location)
-        if name == "patient_status":
-            stored.createOrReplaceTempView("patientstatus")
-        counts.append(stored.select(F.lit(name).alias("report"), F.lit(1).alias("_one")))
-    for frame in shared:
-        frame.unpersist()
+        point_table(spark, name, location)
+        return spark.read.parquet(location)
+
+    counts = []
+    try:
+        stored("load_violations", lambda tables: load_registry(tables, f"{target}/registry"))
+        for name, build in REPORTS.items():
+            rows = stored(name, build)
+            if name == "patient_status":
+                rows.createOrReplaceTempView("patientstatus")
+            counts.append(rows.select(F.lit(name).alias("report"), F.lit(1).alias("_one")))
+    finally:
+        for frame in shared:
+            frame.unpersist()
     return reduce(DataFrame.unionByName, counts).groupBy("report").agg(F.count("_one").alias("rows")) \
         .unionByName(spark.createDataFrame([(n, 0) for n in REPORTS], "report string, rows long")) \
         .groupBy("report").agg(F.sum("rows").alias("rows"))

@@ -20,14 +20,18 @@ def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
 
     The table is external: replacing its rows points it to the new files and leaves the earlier ones alone.
     """
-    spark = df.sparkSession
     df.write.mode("errorifexists").parquet(location)
+    point_table(df.sparkSession, name, location)
+    return df.sparkSession.read.parquet(location)
+
+
+def point_table(spark, name: str, location: str) -> None:
+    """Make the Parquet files at ``location`` the content of the catalog table ``name``."""
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=location, source="parquet")
-    return spark.read.parquet(location)
 
 
 def read_table_or_empty(spark, location: str, schema: str):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from immunolytics import jobs
 from immunolytics.plans import incremental
 from immunolytics.registry import Registry
 
@@ -50,3 +52,19 @@ def test_merge_order_and_repeats(spark, odd):
     forward = incremental.merge_moves(incremental.merge_moves(empty, a), b)
     backward = incremental.merge_moves(incremental.merge_moves(incremental.merge_moves(empty, b), a), a)
     assert sorted(map(tuple, forward.collect())) == sorted(map(tuple, backward.collect()))
+
+
+def test_merge_continues_from_the_stored_table(spark, odd, tmp_path):
+    log = Registry.open(spark, odd)["transportlog"]
+    whole = sorted(map(tuple, incremental.merge_batch_locations(Registry(spark, {"transportlog": log}), f"{tmp_path}/whole").collect()))
+    for rows in (log.filter("logid % 2 = 1"), log.filter("logid % 2 = 0"), log.filter("logid % 2 = 1")):
+        merged = incremental.merge_batch_locations(Registry(spark, {"transportlog": rows}), f"{tmp_path}/parts")
+    assert sorted(map(tuple, merged.collect())) == whole
+    assert sorted(map(tuple, incremental.stored_batch_locations(spark, f"{tmp_path}/parts").collect())) == whole
+
+
+@pytest.mark.parametrize("job", [jobs.append_new_doses, jobs.append_new_diagnoses, jobs.store_doses_by_month, jobs.merge_batch_locations,
+                                 jobs.stream_dose_dedup, jobs.stream_critical_alerts])
+def test_a_job_continues_in_the_folder_of_an_earlier_run(spark, odd, tmp_path, job):
+    once = sorted(map(str, job(spark, odd, target=f"{tmp_path}/run").collect()))
+    assert once and sorted(map(str, job(spark, odd, target=f"{tmp_path}/run").collect())) == once

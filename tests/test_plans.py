@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from immunolytics import jobs
+from immunolytics.plans import coverage
 
 LAZY = ["staff_on_duty", "staff_available", "staff_vaccination_status", "doses_per_shift_worker",
         "unstaffed_sessions", "latest_move_per_batch", "batch_locations", "misplaced_batches", "batch_move_history",
@@ -50,3 +51,16 @@ def test_unused_columns_are_not_read(spark, sf001):
     assert scans and all("entered_at" not in line for line in scans)
     batch = [line for line in plan.splitlines() if "ReadSchema" in line and "batch.parquet" in line]
     assert batch and all("manufdate" not in line and "amount" not in line for line in batch)
+
+
+def test_mixed_schedules_pair_the_types_of_the_two_earliest_days(spark):
+    class Typed:
+        """Stands in for a registry with typed doses only."""
+        @staticmethod
+        def typed_doses():
+            rows = [("a", "2021-01-01", "V1"), ("a", "2021-02-01", "V2"), ("a", "2021-02-01", "V1"), ("a", "2021-03-01", "V3"),
+                    ("b", "2021-01-01", "V1"), ("b", "2021-01-01", "V2"), ("c", "2021-01-01", "V1"), ("c", "2021-02-01", None),
+                    (None, "2021-01-01", "V1"), (None, "2021-02-01", "V2")]
+            return spark.createDataFrame(rows, "ssno string, date string, type string")
+
+    assert [tuple(r) for r in coverage.mixed_schedule_patients(Typed).collect()] == [("a", "2021-01-01", "V1", "2021-02-01", "V2")]

@@ -22,6 +22,8 @@ def test_rerun_builds_only_missing_and_rebuild_supersedes(spark, tmp_path):
     assert len(first) == len(report.REPORTS)
     assert first["patient_status"] == 6 and first["coverage_by_age_group"] == 3 and first["doses_by_type"] == 2
     assert spark.table("patientstatus").count() == 6
+    assert all(spark.table(name).count() == rows for name, rows in first.items())
+    assert spark.table("load_violations").columns == ["tbl", "rule", "col", "n"]
     versions = sorted(glob.glob(f"{target}/*/v-*"))
     report.programme_report_run(reg, target)
     assert sorted(glob.glob(f"{target}/*/v-*")) == versions
