@@ -80,9 +80,11 @@ def diagnosis_quarantine(records: DataFrame, reg: Registry, out: str) -> DataFra
     q_schema = "ssno string, symptom string, date string, entered_at timestamp_ntz, reason string, _load string"
     c_schema = "ssno string, symptom string, date date, _load string, month date"
     symptoms = reg["symptom"].select(F.col("name").alias("symptom")).distinct().withColumn("_known_symptom", F.lit(1))
-    patients = reg["patient"].select("ssno").distinct().withColumn("_known_patient", F.lit(1))
 
     def process(batch: DataFrame, load_id: str) -> None:
+        # Only the patients of this batch are made distinct.
+        patients = (reg["patient"].select("ssno").join(batch.select("ssno").distinct(), "ssno", "left_semi").distinct()
+                    .withColumn("_known_patient", F.lit(1)))
         checked = (batch.withColumn("_date", parse_date("date"))
                    .join(symptoms, "symptom", "left").join(patients, "ssno", "left")
                    .withColumn("reason", F.when(F.col("_date").isNull(), "bad_date")
