@@ -48,9 +48,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     compared by 64-bit digest, and runs of neighbouring shared chunks of
     ``min_words`` words or more are reported, in every document that holds
     them. A run starts and ends at chunk borders, so it is some words shorter
-    than the passage itself: the default finds passages of 50 words. ``first_doc_id``
-    is the smallest id that holds part of the run, and ``repeats`` tells whether that is
-    another document, so that dropping the repeating spans leaves one copy.
+    than the passage itself: the default finds passages of 50 words. ``repeats``
+    tells whether documents with smaller ids hold all chunks of the span; a run
+    of which they hold only parts is cut into several spans there, so dropping
+    the repeating spans leaves one copy of everything. ``first_doc_id`` is the
+    smallest id that holds part of the span.
 
     Rows that repeat a ``doc_id`` count as one document. Null and empty texts
     and rows without an id have no passages. A chunk that very many documents
@@ -77,9 +79,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
               .drop("digest", "last").distinct())
     runs = (shared.withColumn("new", F.coalesce((F.lag("end").over(in_order) != F.col("start")).cast("int"), F.lit(1)))
             .withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
-    return (runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                                              F.min("first").alias("first_doc_id"))
-            .filter(F.col("words") >= min_words).drop("run").withColumn("repeats", F.col("first_doc_id") != F.col("doc_id")))
+    # The length of the whole run decides; only then is it cut where an earlier holder begins or ends.
+    in_run = Window.partitionBy("doc_id", "run")
+    spans = (runs.withColumns({"total": F.sum("words").over(in_run), "repeats": F.col("first") != F.col("doc_id")})
+             .filter(F.col("total") >= min_words)
+             .withColumn("turn", F.coalesce((F.lag("repeats").over(in_run.orderBy("start")) != F.col("repeats")).cast("int"), F.lit(0)))
+             .withColumn("span", F.sum("turn").over(in_run.orderBy("start").rowsBetween(Window.unboundedPreceding, 0))))
+    return (spans.groupBy("doc_id", "run", "span", "repeats")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first").alias("first_doc_id"))
+            .select("doc_id", "start", "end", "words", "first_doc_id", "repeats"))
 
 
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,17 @@ def test_planted_passages(make_docs):
         assert span in texts[r.first_doc_id] and r.repeats == (r.first_doc_id != r.doc_id)
 
 
+def test_dropping_repeats_leaves_one_copy_of_each_part(make_docs):
+    rng = random.Random(7)
+    head, tail = words(rng, 80), words(rng, 80)
+    texts = {1: head, 2: f"{head} {tail}", 3: f"{head} {tail}"}
+    left = {i: text.encode() for i, text in texts.items()}
+    for r in sorted(repeated_passages(make_docs(list(texts.items()))).collect(), key=lambda r: -r.start):
+        if r.repeats:
+            left[r.doc_id] = left[r.doc_id][:r.start] + left[r.doc_id][r.end:]
+    assert left[1].decode() == head and left[2].decode().endswith(tail) and len(left[2]) < len(tail) + 200 and len(left[3]) < 200
+
+
 def test_chunks_resist_insertions():
     text = words(random.Random(1), 3000).encode()
     moved = text[:5000] + b"an insertion" + text[5000:]
