@@ -33,8 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents hold, and documents of which only blanks are left."""
-    cleaned = drop_shared_lines(docs).filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Drop lines that ten or more documents hold, and documents of which only blanks are left.
+
+    Copies of a whole text keep it, so that the next stage can choose one of them.
+    """
+    cleaned = drop_shared_lines(docs, spare_copies=True).filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 

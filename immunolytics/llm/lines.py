@@ -23,7 +23,7 @@ def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def shared_line_bitmaps(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+def shared_line_bitmaps(docs: DataFrame, min_documents: int = 10, spare_copies: bool = False) -> DataFrame:
     """Bitmaps of the lines to keep, for each document that loses a line.
 
     Two lines are the same when they agree after stripping blanks at both ends
@@ -39,16 +39,24 @@ def shared_line_bitmaps(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     and the per-line counts are partly summed before they meet. A document is
     told by ``doc_id`` and text together: exact repeats of a row count once,
     and rows that share an id but not a text count separately.
+
+    With ``spare_copies``, documents of which shared lines make up more than
+    half are taken for copies of a text and do not count as holders: a line
+    goes only if ``min_documents`` other documents hold it. Copies so keep
+    their text, however many there are, and still lose their boilerplate.
     """
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          F.posexplode(split_lines(F.col("text"))).alias("position", "line"))
              .withColumn("line", lower_ascii(F.btrim("line", F.lit(_BLANK)))).filter(F.col("line") != "")
-             .select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"), *_DOCUMENT, "position").checkpoint())
-    ranged = (lines.repartitionByRange("hash", "hash2", *_DOCUMENT)
+             .select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"), *_DOCUMENT, "position",
+                     *([F.length("line").alias("size")] if spare_copies else [])).checkpoint())
+    ranged = (lines.drop("size").repartitionByRange("hash", "hash2", *_DOCUMENT)
               .sortWithinPartitions("hash", "hash2", *_DOCUMENT, "position"))
     in_document = Window.partitionBy("hash", "hash2", *_DOCUMENT).orderBy("position")
     first = ranged.withColumn("nth", F.row_number().over(in_document)).filter("nth = 1")
     shared = first.groupBy("hash", "hash2").count().filter(F.col("count") >= min_documents).select("hash", "hash2").checkpoint()
+    if spare_copies:
+        shared = _held_beside_copies(lines, shared, min_documents)
     dropped = ranged.join(broadcast_if_small(shared), ["hash", "hash2"], "left_semi")
     words = (dropped.groupBy(*_DOCUMENT, F.floor(F.col("position") / 64).cast("int").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("bits")))
@@ -59,14 +67,26 @@ def shared_line_bitmaps(docs: DataFrame, min_documents: int = 10) -> DataFrame:
                 array_repeat(-1L, w.word - if(i = 0, -1, words[i - 1].word) - 1), array(~w.bits))))""").alias("keep")))
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+def _held_beside_copies(lines: DataFrame, shared: DataFrame, min_documents: int) -> DataFrame:
+    """Those of the shared lines that ``min_documents`` documents hold which do not mostly consist of shared lines."""
+    document = F.xxhash64(*_DOCUMENT).alias("document")
+    marked = lines.join(broadcast_if_small(shared.withColumn("size_shared", F.lit(1))), ["hash", "hash2"], "left")
+    copies = (marked.groupBy(document).agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("size_shared")).alias("size_shared"))
+              .filter("2 * size_shared > size").select("document").checkpoint())
+    holders = (lines.join(broadcast_if_small(shared), ["hash", "hash2"], "left_semi").select("hash", "hash2", document)
+               .join(broadcast_if_small(copies), "document", "left_anti").distinct())
+    return holders.groupBy("hash", "hash2").count().filter(F.col("count") >= min_documents).select("hash", "hash2").checkpoint()
+
+
+def drop_shared_lines(docs: DataFrame, min_documents: int = 10, spare_copies: bool = False) -> DataFrame:
     """The documents with their shared lines removed from ``text``, plus ``n_lines`` (before) and ``n_dropped``.
 
     Every row stays, also one that loses all its lines (its text is then
     empty); a null text stays null. Other columns pass through, except that
-    ``n_lines`` and ``n_dropped`` replace columns of those names.
+    ``n_lines`` and ``n_dropped`` replace columns of those names. With
+    ``spare_copies``, a text that many documents hold stays in all of them.
     """
-    keep = shared_line_bitmaps(docs, min_documents).select(
+    keep = shared_line_bitmaps(docs, min_documents, spare_copies).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
     both = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     kept = F.filter(split_lines(F.col("text")), lambda _, i: F.coalesce(

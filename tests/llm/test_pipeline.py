@@ -23,6 +23,19 @@ def test_stages_keep_clean_documents(spark, make_docs):
     assert all(len(r.ids) > 60 for r in STAGES[4][1](spark, mixed, "").collect())
 
 
+def test_one_whole_copy_of_a_common_text_stays(spark, make_docs):
+    footer = "All rights reserved by nobody in particular"
+    common = [" ".join(f"part{k}word{i}" for i in range(40)) for k in range(5)]
+    own = [(i, " ".join(f"word{i * 100 + k}" for k in range(60)) + f"\n{footer}") for i in range(1, 13)]
+    quoting = (0, f"{common[2]}\n" + " ".join(f"quoting{k}" for k in range(90)))
+    copies = [(100 + i, "\n".join([*common, *([f"copy number {i}"] if i % 2 else []), footer])) for i in range(24)]
+    frame = make_docs([quoting, *own, *copies, (200, footer)])
+    for _, stage in STAGES[1:3]:
+        frame = stage(spark, frame, "")
+    texts = {r.doc_id: r.text for r in frame.collect()}
+    assert texts == {0: quoting[1], 100: "\n".join(common), **{i: text.removesuffix(f"\n{footer}") for i, text in own}}
+
+
 def test_odd_and_empty_tables(spark, make_docs):
     for rows in (ODD, []):
         frame = make_docs(rows)
