@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunolytics.llm.common import read_table
@@ -42,9 +42,19 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id; documents without words are no duplicates."""
-    kept = shingle_components(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Of each group of near duplicates, keep the document with the smallest id; documents without words are no duplicates.
+
+    Documents without an id come after all others: they stay unless their text
+    belongs to the group of another document. Of rows that repeat both id and
+    text one stays; rows that share an id but not a text are kept or dropped together.
+    """
+    # Stand-in ids come from the upper half of the positive numbers, so that a given id is smaller.
+    stand_in = F.expr("shiftrightunsigned(xxhash64('no id', text), 2) | shiftleft(1L, 62)")
+    named = docs.withColumn("key", F.coalesce("doc_id", stand_in))
+    kept = (shingle_components(named.select(F.col("key").alias("doc_id"), "text")).filter("doc_id = component_id")
+            .select(F.col("doc_id").alias("key")).distinct())
+    repeats = Window.partitionBy("key", F.xxhash64("text")).orderBy("source", "lang")
+    return named.join(kept, "key", "left_semi").withColumn("nth", F.row_number().over(repeats)).filter("nth = 1").select(COLUMNS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -36,6 +36,15 @@ def test_one_whole_copy_of_a_common_text_stays(spark, make_docs):
     assert texts == {0: quoting[1], 100: "\n".join(common), **{i: text.removesuffix(f"\n{footer}") for i, text in own}}
 
 
+def test_rows_without_id_and_repeated_rows(spark, make_docs):
+    texts = [" ".join(f"word{i * 100 + k}" for k in range(60)) for i in range(4)]
+    near = texts[1].replace("word130", "changed")
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, near), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    kept = STAGES[2][1](spark, make_docs(rows), "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(
+        [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3])], key=repr)
+
+
 def test_odd_and_empty_tables(spark, make_docs):
     for rows in (ODD, []):
         frame = make_docs(rows)
