@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from immunolytics.llm.neighbours import nearest_neighbours, neighbour_report
@@ -57,6 +58,24 @@ def test_near_duplicates(spark, data_root, folder):
     assert sum(r.n_links for r in got.values()) >= 0.98 * near.sum()
 
 
+def test_planted_pairs_in_a_crowded_topic(spark):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    vectors = unit(rng.normal(size=(40_000, 64)))
+    topic = unit(rng.normal(size=64))
+    vectors[:20_000] = unit(0.7 ** 0.5 * topic + 0.3 ** 0.5 * vectors[:20_000])
+    # The first 1,000 vectors have a partner at a cosine of 0.90 to 0.95, and one vector is there 100 times.
+    cosine = rng.uniform(0.901, 0.95, (1000, 1))
+    aside = rng.normal(size=(1000, 64))
+    aside = unit(aside - (aside * vectors[:1000]).sum(axis=1, keepdims=True) * vectors[:1000])
+    vectors[1000:2000] = cosine * vectors[:1000] + (1 - cosine ** 2) ** 0.5 * aside
+    vectors[2000:2100] = vectors[2000]
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist()}), SCHEMA)
+    component = {r.vec_id: r.component_id for r in near_duplicate_vectors(frame).filter("vec_id < 2100").collect()}
+    assert np.mean([component[i] == component[i + 1000] for i in range(1000)]) >= 0.98
+    assert {component[i] for i in range(2000, 2100)} == {2000}
+
+
 def test_odd_rows(spark):
     vectors = spark.createDataFrame(ODD, SCHEMA)
     found = nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0")).collect()
