@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunolytics.llm.common import read_table, text_blocks
-from immunolytics.llm.shingles import mixed, span_hashes, word_spans
+from immunolytics.llm.shingles import LOWER, mixed, span_hashes, span_strings, word_spans
 from immunolytics.session import ship_package
 
 # Longest phrase, fewest occurrences, and the share of a phrase's occurrences (in per cent) within one longer phrase that makes it redundant.
@@ -33,8 +33,6 @@ _CELLS = 1 << 19
 _BREAK, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
 _BETWEEN[[*np.flatnonzero(_BREAK), *b" \t"]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 class BlockWords:
@@ -49,7 +47,7 @@ class BlockWords:
         self.ends = np.cumsum(sizes + 1) - 1
         self.starts = self.ends - sizes
         at = np.arange(int((sizes + 1).sum())) + np.repeat(starts - self.starts, sizes + 1)
-        self.data = _LOWER[data[np.minimum(at, len(data) - 1)]] if len(data) else data
+        self.data = LOWER[data[np.minimum(at, len(data) - 1)]] if len(data) else data
         self.data[self.ends] = 32
 
     def phrases(self, size: int) -> np.ndarray:
@@ -62,10 +60,7 @@ class BlockWords:
 
     def strings(self, at: np.ndarray, size: int) -> pa.Array:
         """The phrases that start at the words ``at``, words joined by a blank."""
-        starts, sizes = self.starts[at], self.ends[at + size - 1] - self.starts[at]
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
-        return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+        return span_strings(self.data, self.starts[at], self.ends[at + size - 1])
 
 
 def _cell(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import pyarrow as pa
 
 from immunolytics.llm.common import BLOCK_BYTES
 
@@ -18,6 +19,9 @@ _SEEDED = np.random.default_rng(20210104)
 BYTE_CODES = _SEEDED.integers(0, 2**64, 256, np.uint64)
 _FOLDED = BYTE_CODES.copy()
 _FOLDED[65:91] = _FOLDED[97:123]
+# Every byte with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = _SEEDED.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 
@@ -57,17 +61,29 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _S
 
     ``separator`` says for each byte value whether it stands between words.
     """
-    inside = ~separator[data]
+    return marked_spans(~separator[data], offsets)
+
+
+def marked_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `word_spans`, for a mark on every byte that belongs to a word."""
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    edges = offsets[(offsets > 0) & (offsets < len(inside))]
     starts[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(starts)
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
+def span_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The UTF-8 byte spans ``starts[i]:ends[i]`` as strings."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    copied = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(copied)])
+
+
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words, and for each text the offset of its first one.
 

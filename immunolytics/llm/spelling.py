@@ -9,22 +9,23 @@ exactly and extends the match across the rest with one error.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immunolytics.llm.common import broadcast_if_small
+from immunolytics.llm.common import broadcast_if_small, text_blocks
+from immunolytics.llm.shingles import LOWER, marked_spans, span_hashes, span_strings
 from immunolytics.session import ship_package
 
-# Words are runs of Latin letters, each of which fits one byte.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
 SHORTEST, LEAST = 7, 2
 # How many times as frequent as a word its form must be.
 RATIO = 10
 # Words of one half that are indexed together, and words of the vocabulary per deal.
-INDEXED, DEALT = 100_000, 250_000
+INDEXED, DEALT = 100_000, 100_000
 _GAP = 10
 
 
@@ -61,20 +62,29 @@ class SuffixRanks:
         at = letters * np.int64(self.size + 1)
         return np.searchsorted(self.pairs, at + low), np.searchsorted(self.pairs, at + high)
 
-    def branches(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each interval with every letter that can follow in it."""
-        wide = high - low
-        which = np.repeat(np.arange(len(low)), wide)
-        found = np.unique(which * 256 + self.next[np.arange(len(which)) + np.repeat(low - np.cumsum(wide) + wide, wide)])
-        found = found[found % 256 != _GAP]
-        return found // 256, (found % 256).astype(np.uint8)
+    def branches(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each interval with every letter that can follow in it, and the intervals that these lead to.
+
+        The strings behind the intervals are equally long, so intervals with a common start are the same.
+        """
+        start, first, same = np.unique(low, return_index=True, return_inverse=True)
+        wide = high[first] - start
+        inside = np.arange(wide.sum()) + np.repeat(start - np.cumsum(wide) + wide, wide)
+        found = np.sort(np.repeat(np.arange(len(start)), wide) * 256 + self.next[inside])
+        found = found[(found % 256 != _GAP) & (np.diff(found, prepend=-1) != 0)]
+        interval, letter = found // 256, (found % 256).astype(np.uint8)
+        begin, end = self.extend(letter, start[interval], high[first][interval])
+        each = np.bincount(interval, minlength=len(start))
+        n = each[same]
+        at = np.arange(n.sum()) + np.repeat((np.cumsum(each) - each)[same] - np.cumsum(n) + n, n)
+        return np.repeat(np.arange(len(low)), n), letter[at], begin[at], end[at]
 
     def word(self, rank: np.ndarray) -> np.ndarray:
         """Row of the word behind which the string at ``rank`` ends with a delimiter."""
         return np.searchsorted(self.behind, self.size - 1 - self.order[rank])
 
 
-def one_error_matches(index: SuffixRanks, letters: np.ndarray, sizes: np.ndarray, longest: int, exact: int,
+def one_error_matches(index: SuffixRanks, letters: np.ndarray, sizes: np.ndarray, indexed: np.ndarray, longest: int, exact: int,
                       backwards: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row of ``letters``, indexed word) that agree in the first ``exact`` letters and differ by one letter behind.
 
@@ -82,7 +92,8 @@ def one_error_matches(index: SuffixRanks, letters: np.ndarray, sizes: np.ndarray
     one letter replaced or deleted, a shorter one gets one inserted. A letter of a
     run of equal ones can be deleted or inserted anywhere in the run. Only the last
     place in the word counts, which is the first one where words are written
-    ``backwards``; so each pair is found once and in one direction.
+    ``backwards``; so each pair is found once and in one direction. A word is given up
+    once no other has the same beginning; ``indexed`` tells which words are in the index themselves.
     """
     text = np.full((len(letters), longest + 2), _GAP, np.uint8)
     text[:, 1:-1][np.arange(longest) < sizes[:, None]] = letters[np.arange(longest) < sizes[:, None]]
@@ -92,8 +103,7 @@ def one_error_matches(index: SuffixRanks, letters: np.ndarray, sizes: np.ndarray
         letter = text[query, at]
         if at > exact:
             full, ended, before = sizes[query] == longest, letter == _GAP, text[query, at - 1]
-            which, new = index.branches(low, high)
-            a, b = index.extend(new, low[which], high[which])
+            which, new, a, b = index.branches(low, high)
             replaced = (full & ~ended)[which] & (new != letter[which])
             inserted = ~full[which] & (new != (before if backwards else letter)[which])
             deleted = full & ~ended & (letter != (before if backwards else text[query, min(at + 1, longest + 1)]))
@@ -102,7 +112,7 @@ def one_error_matches(index: SuffixRanks, letters: np.ndarray, sizes: np.ndarray
                                              (at + 1, query[deleted], low[deleted], high[deleted])):
                 wrong.append((rows, np.full(len(rows), column), begin, end))
         low, high = index.extend(letter, low, high)
-        live = (low < high) & (letter != _GAP)
+        live = (high - low > indexed[query]) & (letter != _GAP)
         query, low, high = query[live], low[live], high[live]
     query, column, low, high = map(np.concatenate, zip(*wrong))
     found = [(query[:0], query[:0])]
@@ -149,7 +159,8 @@ def near_words(words: DataFrame) -> DataFrame:
         if not len(indexed):
             return pd.DataFrame({"word": [], "n_near": [], "near_n": [], "near": []})
         exact = longest - longest // 2 if backwards else longest // 2
-        query, match = one_error_matches(SuffixRanks(letters[indexed], sizes[indexed]), letters, sizes, longest, exact, backwards)
+        index = SuffixRanks(letters[indexed], sizes[indexed])
+        query, match = one_error_matches(index, letters, sizes, group["indexed"].to_numpy(), longest, exact, backwards)
         match = indexed[match]
         order = np.lexsort((by_name[match], -n[match], query))
         asked, first, found = np.unique(query[order], return_index=True, return_counts=True)
@@ -160,11 +171,30 @@ def near_words(words: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word"))).alias("best")))
 
 
+def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of Latin letters (A-Z, a-z and U+00C0 to U+00FF), and for each text the index of its first run."""
+    inside = (LOWER[data] >= 97) & (LOWER[data] <= 122)
+    # The letters of two bytes are those that start with C3.
+    wide = data == 0xC3
+    inside |= wide
+    inside[1:] |= wide[:-1]
+    return marked_spans(inside, offsets)
+
+
 def count_words(docs: DataFrame, shortest: int = SHORTEST, least: int = LEAST) -> DataFrame:
     """Runs of Latin letters in all texts with ``shortest`` letters and ``least`` occurrences or more: ``word``, ``n``; A-Z count as lower case."""
-    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run")).filter(F.length("run") >= shortest)
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return runs.groupBy(F.translate("run", upper, upper.lower()).alias("word")).agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch["text"]):
+                starts, ends, _ = letter_runs(data, offsets)
+                letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                long = letters[ends] - letters[starts] >= shortest
+                starts, ends = starts[long], ends[long]
+                _, first, n = np.unique(span_hashes(data, starts, ends), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([span_strings(LOWER[data], starts[first], ends[first]), pa.array(n)], ["word", "n"])
+
+    ship_package(docs.sparkSession)
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
 def spelling_variants(docs: DataFrame, shortest: int = SHORTEST, least: int = LEAST, ratio: int = RATIO) -> DataFrame:
@@ -173,7 +203,8 @@ def spelling_variants(docs: DataFrame, shortest: int = SHORTEST, least: int = LE
     A word's ``form`` is the most frequent of its near words (ties: first in
     code-point order) if that is at least ``ratio`` times as frequent, else null.
     ``root`` follows forms to the last; it is the word itself where there is none.
-    Null texts hold no words.
+    Words are runs of Latin letters, each of which fits one byte in an index. Null
+    texts hold no words.
     """
     words = count_words(docs, max(shortest, 2), least).checkpoint()
     form = F.when(-F.col("best.n") >= ratio * F.col("n"), F.col("best"))
