@@ -15,7 +15,7 @@ from immunolytics.session import ensure_checkpoint_dir
 # Rows up to which a frame of a few numbers per row is sent to every executor.
 BROADCAST_ROWS = 50_000
 # Text bytes that one numpy pass works on; a longer single text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -26,8 +26,8 @@ from immunolytics.llm.shingles import BYTE_CODES, mixed, span_hashes
 from immunolytics.session import ship_package
 
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
-# Pieces outside the vocabulary whose ids a task remembers at a time.
-_REMEMBERED = 1_000_000
+# Pieces outside the vocabulary whose ids a task remembers at a time, about 20 MB.
+_REMEMBERED = 130_000
 
 
 @functools.cache
