@@ -13,9 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import (approximate, coverage, incremental, logistics, models, quality, report, safety,
-                                 staffing,
-                                 tracing)
+from immunolytics.plans import (approximate, coverage, deliveries, incremental, logistics, models, people, quality,
+                                 report, safety, signals, staffing, stock, tracing)
 from immunolytics.registry import Registry
 from immunolytics.session import ensure_checkpoint_dir, new_run_dir
 from immunolytics.sources.sinks import publish_table, replace_table
@@ -55,6 +54,10 @@ def unstaffed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.unstaffed_sessions(_reg(spark, data_dir))
 
 
+def staff_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing.staff_open_sessions(_reg(spark, data_dir))
+
+
 # Logistics
 def latest_move_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.latest_move_per_batch(_reg(spark, data_dir))
@@ -112,6 +115,14 @@ def unattended_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.unattended_sessions(_reg(spark, data_dir))
 
 
+def session_batch_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.session_batch_presence(_reg(spark, data_dir))
+
+
+def stock_expiry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stock_expiry_forecast(_reg(spark, data_dir))
+
+
 # Safety
 def dose_vaccine_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.dose_vaccine_types(_reg(spark, data_dir))
@@ -163,6 +174,34 @@ def symptom_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.symptom_pair_support(_reg(spark, data_dir))
 
 
+def before_after_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.before_after_risk(_reg(spark, data_dir))
+
+
+def recall_suspect_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the people dosed from suspect batches to a recall table; returns the judged batches."""
+    return signals.recall_suspect_batches(_reg(spark, data_dir), f"{new_run_dir(spark, 'recall')}/recall")
+
+
+def refresh_symptom_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return signals.refresh_symptom_counts(_reg(spark, data_dir), f"{_run_dir(spark, 'symptom-counts', target)}/counts")
+
+
+# People
+def merge_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the rows of people in conflict to a review table; returns one record per person."""
+    return people.merge_patient_records(_reg(spark, data_dir), f"{new_run_dir(spark, 'merge-patients')}/review")
+
+
+def protected_people_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.protected_people_by_day(_reg(spark, data_dir))
+
+
+def repair_person_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes corrected doses and diagnoses and the rows left for review; returns the codes in question."""
+    return people.repair_person_codes(_reg(spark, data_dir), new_run_dir(spark, "repair-codes"))
+
+
 # Coverage
 def patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the result as the view ``patientstatus`` and returns it."""
@@ -246,6 +285,11 @@ def contact_trace_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.contact_trace_hops(reg, tracing.first_worker(reg))
 
 
+def trace_exposure_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = _reg(spark, data_dir)
+    return tracing.trace_exposure_chains(reg, tracing.first_worker(reg))
+
+
 def staff_contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.staff_contact_components(_reg(spark, data_dir))
 
@@ -298,6 +342,10 @@ def load_registry(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 # Incremental loads and stored layouts
+def extend_registry(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return deliveries.extend_registry(_reg(spark, data_dir), _run_dir(spark, "registry", target))
+
+
 def append_new_doses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     return incremental.append_new_doses(_reg(spark, data_dir), f"{_run_dir(spark, 'append-doses', target)}/vaccinated")
 

@@ -49,3 +49,17 @@ def latest_before(events: DataFrame, probes: DataFrame, keys: Sequence[str], tim
     probe_kind = 1 if inclusive else 0
     out = stacked.withColumn(name, F.max("_event_t").over(w)).filter(F.col("_kind") == probe_kind)
     return out.drop("_t", "_kind", "_w", "_event_t")
+
+
+def latest_row_before(events: DataFrame, probes: DataFrame, keys: Sequence[str], time: str, order: str, columns: Sequence[str],
+                      name: str) -> DataFrame:
+    """Each probe row with ``name``: of its keys' events at or before its ``time``, the one with the highest ``order``.
+
+    ``name`` is a struct of ``order`` and ``columns``, NULL where no event is that
+    early. Events may be ordered differently by ``order`` than by time.
+    """
+    event = F.struct(order, *columns)
+    stacked = (probes.withColumn("_event", F.lit(None).cast(events.select(event.alias("e")).schema["e"].dataType)).withColumn("_probe", F.lit(1))
+               .unionByName(events.select(*keys, time, event.alias("_event"), F.lit(0).alias("_probe")), allowMissingColumns=True))
+    w = Window.partitionBy(*keys).orderBy(time, "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return stacked.withColumn(name, F.max("_event").over(w)).filter("_probe = 1").drop("_event", "_probe")

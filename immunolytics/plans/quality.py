@@ -256,15 +256,16 @@ MONTH_PARTITIONED = {"vaccinated": "date", "vaccination": "date", "diagnosis": "
 def violation_summary(tables: Tables) -> DataFrame:
     """(tbl, rule, col, n) over conformed tables: rows breaking each rule, n >= 1.
 
-    Under primary_key and unique, every row beyond the first holding a value
-    counts (exact repeats included), and every row with a NULL key part counts.
+    Under primary_key, every row beyond the first holding a key counts (exact
+    repeats included), and so does every row with a NULL key part. Under the other
+    rules all rows count that the check reports.
     """
     pk = primary_key_detail(tables).groupBy("tbl").agg(
         F.sum(F.when(F.col("key_value").isNull(), F.col("n")).otherwise(F.col("n") - 1)).alias("n"))
     pk = pk.select("tbl", F.lit("primary_key").alias("rule"),
                    F.element_at(F.create_map(*[x for t in TABLES for x in (F.lit(t), F.lit(",".join(PRIMARY_KEYS[t])))]),
                                 F.col("tbl")).alias("col"), F.col("n").cast("long").alias("n"))
-    uq = unique_detail(tables).agg(F.sum(F.col("n") - 1).alias("n")).select(
+    uq = unique_detail(tables).agg(F.sum("n").alias("n")).select(
         F.lit("vaccstation").alias("tbl"), F.lit("unique").alias("rule"), F.lit("phone").alias("col"),
         F.col("n").cast("long").alias("n"))
     fk = foreign_key_detail(tables).groupBy("tbl", "col").agg(F.sum("n").alias("n")) \

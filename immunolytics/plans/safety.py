@@ -73,24 +73,31 @@ WHERE g.symptom IN (SELECT name FROM symptom WHERE criticality = 1)
 """
 
 
-def post_dose_symptom_counts(reg: Registry) -> DataFrame:
+def later_diagnosis_counts(typed_doses: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Pairs of (typed dose, strictly later diagnosis of the same patient) per type and symptom.
 
-    A diagnosis after three doses counts three times. The pairs are counted,
-    not formed: each diagnosis reads the running number of the patient's
-    earlier doses of each type, so a patient with many doses and diagnoses
-    costs a sort of their rows rather than their product.
+    The pairs are counted, not formed: each diagnosis reads the running number of
+    the patient's earlier doses of each type, so a patient with many doses and
+    diagnoses costs a sort of their rows rather than their product.
     """
     # Doses without a patient code never meet a diagnosis; dropping them up front also gives both uses
     # of the typed doses the same plan, so the planner shuffles the distinct doses once and reuses it.
-    per_day = (reg.typed_doses().filter(F.col("ssno").isNotNull())
+    per_day = (typed_doses.filter(F.col("ssno").isNotNull())
                .groupBy("ssno", "type", "date").agg(F.count("*").alias("w")))
-    probes = reg.diagnoses().join(per_day.select("ssno", "type").distinct(), "ssno")
+    probes = diagnoses.join(per_day.select("ssno", "type").distinct(), "ssno")
     counted = prior_totals(per_day, probes, ["ssno", "type"], "date", "w", "pairs")
     return (counted.groupBy("type", "symptom").agg(F.sum("pairs").cast("long").alias("count"))
             .filter(F.col("count") > 0))
 
 
+def post_dose_symptom_counts(reg: Registry) -> DataFrame:
+    """Typed doses with a later diagnosis of the same patient, counted per type and symptom.
+
+    A diagnosis after three doses counts three times.
+    """
+    return later_diagnosis_counts(reg.typed_doses(), reg.diagnoses())
+
+
 POST_DOSE_SYMPTOM_COUNTS_SQL = f"""
 SELECT t.type, g.symptom, count(*) AS count
 FROM ({TYPED_DOSES_SQL}) t JOIN ({CLEAN_DIAGNOSES_SQL}) g ON g.ssno = t.ssno AND g.date > t.date

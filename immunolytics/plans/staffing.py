@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immunolytics.functions import weekday_name
+from immunolytics.functions import city_of, weekday_name
 from immunolytics.functions.dates import as_column
 from immunolytics.registry import Registry
+from immunolytics.schema import WEEKDAYS
 
 
 def staff_on_duty(reg: Registry, on="2021-05-10") -> DataFrame:
@@ -119,3 +120,35 @@ UNSTAFFED_SESSIONS_SQL = """
 SELECT date, station, dayname(date) AS weekday FROM (SELECT DISTINCT date, station FROM vaccination) v
 WHERE NOT EXISTS (SELECT 1 FROM vaccinationshift s WHERE s.station = v.station AND s.weekday = dayname(v.date))
 """
+
+
+def staff_open_sessions(reg: Registry, extra: int = 1) -> DataFrame:
+    """A free worker from the same city for each session day without staff, or NULL.
+
+    A worker takes at most one session a day, none on weekdays with a shift of
+    their own, and ``extra`` in a week from Monday to Sunday. A session stays open
+    only if everyone who could take it is used up. Days of a week are filled one
+    after another, all weeks and cities at once: sessions and free workers of a city
+    are numbered, and equal numbers belong together, so no pairs are tried. A
+    city needs no more candidates than it has open sessions in the week.
+    """
+    cities = reg["vaccstation"].groupBy(F.col("name").alias("station")).agg(F.min(city_of("address")).alias("city"))
+    week, weekday = F.date_trunc("week", "date").cast("date"), F.weekday("date")
+    open_days = unstaffed_sessions(reg).join(cities, "station", "left").withColumn("week", week).withColumn("day", weekday)
+    placed = open_days.filter("city IS NOT NULL").withColumn("slot", F.row_number().over(Window.partitionBy("city", "date").orderBy("station"))).checkpoint()
+    needed = placed.groupBy("city", "week").agg(F.count("*").alias("needed"))
+    homes = (reg["employee"].groupBy(F.col("ssno").alias("worker")).agg(F.min("vaccstation").alias("station")).join(cities, "station")
+             .select("worker", "city"))
+    taken = reg.spark.createDataFrame([], "city string, week date, date date, station string, worker string")
+    for day, name in enumerate((*WEEKDAYS, "Saturday", "Sunday")):
+        today = placed.filter(F.col("day") == day)
+        busy = reg["vaccinationshift"].filter(F.col("weekday") == name).select("worker").distinct()
+        free = (homes.join(busy, "worker", "left_anti").withColumn("place", F.row_number().over(Window.partitionBy("city").orderBy("worker"))))
+        asked = needed.join(today.select("city", "week").distinct(), ["city", "week"], "left_semi")
+        candidates = asked.join(free, "city").filter(F.col("place") <= F.col("needed")).select("city", "week", "worker", "place")
+        tired = taken.groupBy("week", "worker").agg(F.count("*").alias("n")).filter(F.col("n") >= extra).select("week", "worker")
+        rested = (candidates.join(tired, ["week", "worker"], "left_anti")
+                  .withColumn("slot", F.row_number().over(Window.partitionBy("city", "week").orderBy("place"))))
+        chosen = today.join(rested.select("city", "week", "slot", "worker"), ["city", "week", "slot"]).select(*taken.columns)
+        taken = taken.unionByName(chosen).checkpoint()
+    return unstaffed_sessions(reg).join(taken.select("date", "station", "worker"), ["date", "station"], "left").select("date", "station", "worker")

@@ -155,3 +155,32 @@ WITH RECURSIVE v AS (SELECT name AS id FROM vaccstation UNION SELECT departure F
  c AS (SELECT src AS station, min(dst) AS cluster FROM r GROUP BY src)
 SELECT station, cluster, count(*) OVER (PARTITION BY cluster) AS stations FROM c
 """
+
+
+def trace_exposure_chains(reg: Registry, worker: Column | str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Everyone whom ``worker``, infectious from ``start`` on, may have reached until ``end`` through shared sessions.
+
+    Whoever is at a session with an infectious person is exposed that day and
+    infectious from the next day on. ``exposed`` is the earliest such date and
+    ``steps`` the fewest meetings of a chain that reaches the person on it. The
+    search goes forward day by day. Each day reads only its own records, finds the
+    shortest chain present at each session and hands it to those there, without
+    pairs of people; the people reached so far are checkpointed.
+    """
+    sessions = reg["vaccination"].select("date", "station").distinct()
+    within = sessions.filter((F.col("date") >= as_column(start)) & (F.col("date") <= as_column(end)))
+    # Per person the fewest meetings until now, which later meetings can lower, and those at the first exposure.
+    reached = (reg.spark.range(1).select((worker if isinstance(worker, Column) else F.lit(worker)).alias("ssno"), F.lit(0).alias("fewest"),
+                                         F.lit(None).cast("date").alias("exposed"), F.lit(0).alias("steps")).checkpoint())
+    for day in sorted(r[0] for r in within.select("date").distinct().collect()):  # at most one row per day of the period
+        open_today = sessions.filter(F.col("date") == F.lit(day)).select("station")
+        staff = reg["vaccinationshift"].filter(F.col("weekday") == weekday_name(F.lit(day))).select("station", F.col("worker").alias("ssno"))
+        dosed = reg["vaccinated"].filter(F.col("date") == F.lit(day)).select("station", "ssno")
+        present = staff.unionByName(dosed).filter("ssno IS NOT NULL").distinct().join(open_today, "station", "left_semi")
+        carried = present.join(reached, "ssno").groupBy("station").agg((F.min("fewest") + 1).alias("met"))
+        met = present.join(carried, "station").groupBy("ssno").agg(F.min("met").alias("met"))
+        known = F.col("fewest").isNotNull()
+        reached = (reached.join(met, "ssno", "full")
+                   .select("ssno", F.least("fewest", "met").alias("fewest"), F.when(known, F.col("exposed")).otherwise(F.lit(day)).alias("exposed"),
+                           F.when(known, F.col("steps")).otherwise(F.col("met")).alias("steps")).checkpoint())
+    return reached.filter("exposed IS NOT NULL").select("ssno", "exposed", "steps")

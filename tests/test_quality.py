@@ -45,7 +45,7 @@ def test_load_writes_nothing_when_violated(spark, tmp_path):
     target = str(tmp_path / f"load-{uuid.uuid4().hex[:6]}")
     summary = {(r.tbl, r.rule, r.col): r.n for r in quality.load_registry(_violated(spark), target).collect()}
     assert summary[("patient", "primary_key", "ssno")] == 1
-    assert summary[("vaccstation", "unique", "phone")] == 1
+    assert summary[("vaccstation", "unique", "phone")] == 2
     assert summary[("vaccinationshift", "domain", "weekday")] == 1
     assert not (tmp_path / target / "_published").exists()
 
