@@ -15,6 +15,8 @@ from immunolytics.session import ship_package
 
 # Hashed counters of the two n-gram models.
 BUCKETS = 1 << 14
+# Most documents labelled good that the model of good texts learns from.
+LABELLED = 100_000
 
 
 def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +99,11 @@ def _border(weighed: DataFrame, share: float) -> float:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw as many documents as the labels say are good, weighted by their likeness to documents labelled good."""
+    """Draw as many documents as the labels say are good, weighted by their likeness to documents labelled good.
+
+    The model of good texts learns from ``LABELLED`` of those documents at most, chosen by a hash of their ids.
+    """
     docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
     share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-    good = labels.filter("quality = 1").select("doc_id").distinct()
-    return importance_resample(docs, docs.join(good, "doc_id", "left_semi"), float(share))
+    good = labels.filter("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    return importance_resample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"), float(share))

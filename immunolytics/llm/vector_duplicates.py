@@ -27,6 +27,20 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine of each row of ``a`` with the same row of ``b``, both of length 1."""
+    return (a * b).sum(axis=1)
+
+
+def _near(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` have a cosine of ``least`` or more; where rounding could decide, `_cosines` does."""
+    products = a @ b.T
+    near = products >= least
+    rows, columns = np.nonzero(np.abs(products - least) < 1e-9)
+    near[rows, columns] = _cosines(a[rows], b[columns]) >= least
+    return near
+
+
 def mean_direction(vectors: DataFrame) -> np.ndarray | float:
     """The mean of the vectors at length 1; 0 for an empty table."""
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +86,7 @@ def sorted_projection_links(vectors: DataFrame, least: float, centre: np.ndarray
                 unit, ids, nth = (np.concatenate(both) for both in zip(last, (unit, ids, nth)))
             label, found = np.arange(len(ids)), []
             for apart in range(1, min(reach, len(ids) - 1) + 1):
-                near = np.flatnonzero(((unit[apart:] * unit[:-apart]).sum(axis=1) >= least) & (nth[apart:] == nth[:-apart]))
+                near = np.flatnonzero((_cosines(unit[apart:], unit[:-apart]) >= least) & (nth[apart:] == nth[:-apart]))
                 near = near[label[near] != label[near + apart]]
                 found.append(np.stack([ids[near], ids[near + apart]], axis=1))
                 # Vectors joined to a common earlier one carry its label.
@@ -98,7 +112,7 @@ def probe_recall(placed: DataFrame, least: float) -> float:
         for batch in batches:
             for start in range(0, len(batch), PROBES):
                 block = batch.iloc[start:start + PROBES]
-                near = (_unit(block["embedding"]) @ unit.T >= least) & (block["vec_id"].to_numpy()[:, None] != ids)
+                near = _near(_unit(block["embedding"]), unit, least) & (block["vec_id"].to_numpy()[:, None] != ids)
                 links += int(near.sum())
                 joined += int((near & (block["component"].to_numpy()[:, None] == components)).sum())
         yield pd.DataFrame({"links": [links], "joined": [joined]})
@@ -118,7 +132,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     Equal vectors are collapsed first. Rounds of sorted passes then find the
     components, each with new orders and twice the reach of the one before,
-    until ``RECALL`` of the links of a sample of vectors are found.
+    until ``RECALL`` of the links of a sample of vectors are found or the reach covers the table.
     """
     ship_package(vectors.sparkSession)
     vectors = vectors.select("vec_id", "embedding")
@@ -127,7 +141,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     groups = (good.groupBy(*equal).agg(F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("size"))
               .checkpoint())
     centre, links, done, reach, recall = mean_direction(groups), None, 0, REACH, 0.0
-    while recall < RECALL:
+    rows = groups.count()
+    while recall < RECALL and (links is None or reach < 2 * rows):
         found = sorted_projection_links(groups, least, centre, done, PASSES, reach).checkpoint()
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links).withColumnRenamed("id", "vec_id")
@@ -142,7 +157,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     def count(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if not len(a) or not len(b):
             return pd.DataFrame(columns=["vec_id", "links"])
-        near = (_unit(a["embedding"]) @ _unit(b["embedding"]).T >= least) & (a["vec_id"].to_numpy()[:, None] != b["vec_id"].to_numpy())
+        near = _near(_unit(a["embedding"]), _unit(b["embedding"]), least) & (a["vec_id"].to_numpy()[:, None] != b["vec_id"].to_numpy())
         return pd.DataFrame({"vec_id": a["vec_id"], "links": near.sum(axis=1)})
 
     links = block_join(members, members, "component", count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("n_links"))

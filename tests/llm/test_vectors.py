@@ -85,3 +85,10 @@ def test_odd_rows(spark):
     assert rows[20] == (2, 20, True) and rows[22] == (2, 20, False) and rows[1] == (0, 1, True)
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(empty, empty).count() == 0 and near_duplicate_vectors(empty).count() == 0
+
+
+def test_links_at_exactly_the_border_end_the_search(spark):
+    vectors = [(1, [-1.0, -1.0, 3.0, 2.0, 2.0, -1.0]), (2, [-1.0, -2.0, 2.0, 1.0, 3.0, -1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>")).collect()
+    # Their cosine is 0.9 but for rounding; links, probes and counts decide alike.
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} in ({1: (1, 1), 2: (1, 1)}, {1: (0, 1), 2: (0, 2)})
