@@ -27,8 +27,8 @@ LONGEST, LEAST, WITHIN = 4, 30, 80
 UNKNOWN = "und"
 # Groups over which the phrases that share their first (or last) word are spread.
 PARTS = 4
-# 64-bit cells of the filter that holds the frequent phrases of one length.
-_CELLS = 1 << 19
+# 64-bit cells of a filter of frequent phrases, and the bits of a phrase's hash that stand for it before its text is needed.
+_CELLS, _SLOT = 1 << 20, np.uint64((1 << 40) - 1)
 
 _BREAK, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -63,58 +63,72 @@ class BlockWords:
         return span_strings(self.data, self.starts[at], self.ends[at + size - 1])
 
 
-def _cell(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> np.uint64(6)) % np.uint64(_CELLS), np.uint64(1) << (hashes & np.uint64(63))
+def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which phrases a filter lets through."""
+    return bits[(hashes >> np.uint64(6)) % np.uint64(_CELLS)] >> (hashes & np.uint64(63)) & np.uint64(1) != 0
 
 
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit set of fixed size that holds every phrase of ``phrases``, and some others by chance."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch["phrase"]):
-                cell, bit = _cell(span_hashes(data, offsets[:-1], offsets[1:]))
-                yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), pa.array(bit.view(np.int64))], ["cell", "bits"])
-
-    filled = phrases.select("phrase").mapInArrow(place, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+def phrase_filter(slots: DataFrame) -> np.ndarray:
+    """A bit set of fixed size that holds every phrase whose ``slot`` is given, and some others by chance."""
+    filled = (slots.groupBy(F.pmod(F.shiftright("slot", 6), F.lit(_CELLS)).alias("cell"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("bits")).toArrow())
     bits = np.zeros(_CELLS, np.uint64)
     bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def count_phrases(docs: DataFrame, sizes: Sequence[int], part: int = 0, known: np.ndarray | None = None) -> DataFrame:
-    """Occurrences of all phrases of the given sizes: ``lang``, ``phrase``, ``n``.
+def frequent_slots(docs: DataFrame, sizes: Sequence[int], part: int, known: np.ndarray, least: int) -> DataFrame:
+    """The ``slot`` of every phrase of the given sizes that may occur ``least`` times; phrases that share one count together.
+
+    Only phrases count whose parts of ``part`` words are all in the filter ``known``.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch["text"]):
+                words = BlockWords(data, offsets)
+                at, good = words.phrases(part), np.zeros(len(words.text), bool)
+                good[at[_held(known, words.hashes(at, part))]] = True
+                for size in sizes:
+                    at = words.phrases(size)
+                    for shift in range(size - part + 1):
+                        at = at[good[at + shift]]
+                    slots, n = np.unique(words.hashes(at, size) & _SLOT, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(slots.view(np.int64)), pa.array(n)], ["slot", "n"])
+
+    return (docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+            .filter(F.col("n") >= least).select("slot"))
+
+
+def count_phrases(docs: DataFrame, sizes: Sequence[int], chosen: np.ndarray | None = None) -> DataFrame:
+    """Occurrences of all phrases of the given sizes that the filter ``chosen`` lets through: ``lang``, ``phrase``, ``slot``, ``n``.
 
-    With ``known``, a filter of phrases of ``part`` words, only phrases are
-    counted whose parts of that size are all in it. Without it a row with a null
-    phrase gives the number of all words of each language.
+    Without a filter all phrases count, and a row with a null phrase gives the
+    number of all words of each language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["lang", "phrase", "slot", "n"]
         for batch in batches:
             langs = pc.fill_null(batch["lang"], UNKNOWN).dictionary_encode()
             codes = langs.indices.to_numpy()
             for row, data, offsets in text_blocks(batch["text"]):
                 words = BlockWords(data, offsets)
                 lang = codes[row + words.text]
-                good = np.ones(len(words.text), bool)
-                if known is None:
+                if chosen is None:
                     total = np.bincount(lang, minlength=len(langs.dictionary))
-                    yield pa.RecordBatch.from_arrays([langs.dictionary, pa.nulls(len(total), pa.string()), pa.array(total)], ["lang", "phrase", "n"])
-                else:
-                    at = words.phrases(part)
-                    cell, bit = _cell(words.hashes(at, part))
-                    good[:] = False
-                    good[at[(known[cell] & bit) != 0]] = True
+                    none = pa.nulls(len(total))
+                    yield pa.RecordBatch.from_arrays([langs.dictionary, none.cast(pa.string()), none.cast(pa.int64()), pa.array(total)], names)
                 for size in sizes:
                     at = words.phrases(size)
-                    for shift in range(size - part + 1 if part else 0):
-                        at = at[good[at + shift]]
-                    keys = words.hashes(at, size) + mixed(lang[at].astype(np.uint64))
-                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    at = at[first]
-                    yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), words.strings(at, size), pa.array(n)], ["lang", "phrase", "n"])
+                    hashes = words.hashes(at, size)
+                    if chosen is not None:
+                        held = _held(chosen, hashes)
+                        at, hashes = at[held], hashes[held]
+                    _, first, n = np.unique(hashes + mixed(lang[at].astype(np.uint64)), return_index=True, return_counts=True)
+                    at, slots = at[first], (hashes[first] & _SLOT).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), words.strings(at, size), pa.array(slots), pa.array(n)], names)
 
-    return (docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    return (docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, slot long, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("slot").alias("slot")))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -122,19 +136,20 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
 
     A null phrase stands for all words of the language. A phrase is at most as
     frequent as its parts, so pairs are counted only of frequent words, and
-    longer phrases only where all pairs in them are frequent. The filters that
-    decide this have a fixed size: on very large corpora they let more phrases
-    through to be counted, and lose none.
+    longer phrases only where all pairs in them are frequent. Both are first counted
+    by hash alone; only what may be frequent is counted by its text. The filters
+    that decide this have a fixed size: on very large corpora they let more
+    phrases through to be counted, and lose none.
     """
     ship_package(docs.sparkSession)
     words = count_phrases(docs, [1]).filter((F.col("n") >= least) | F.col("phrase").isNull()).checkpoint()
     if longest < 2:
-        return words
-    pairs = count_phrases(docs, [2], 1, phrase_filter(words.filter("phrase IS NOT NULL"))).filter(F.col("n") >= least).checkpoint()
-    found = words.unionByName(pairs)
+        return words.select("lang", "phrase", "n")
+    chosen = pairs = phrase_filter(frequent_slots(docs, [2], 1, phrase_filter(words.filter("phrase IS NOT NULL")), least))
     if longest > 2:
-        found = found.unionByName(count_phrases(docs, range(3, longest + 1), 2, phrase_filter(pairs)).filter(F.col("n") >= least).checkpoint())
-    return found
+        chosen = pairs | phrase_filter(frequent_slots(docs, range(3, longest + 1), 2, pairs, least))
+    longer = count_phrases(docs, range(2, longest + 1), chosen).filter(F.col("n") >= least).checkpoint()
+    return words.unionByName(longer).select("lang", "phrase", "n")
 
 
 def _stream(phrases: DataFrame, words: DataFrame, backwards: bool, longest: int) -> DataFrame:
