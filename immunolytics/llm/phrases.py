@@ -28,7 +28,7 @@ UNKNOWN = "und"
 # Groups over which the phrases that share their first (or last) word are spread.
 PARTS = 4
 # 64-bit cells of a filter of frequent phrases, and the bits of a phrase's hash that stand for it before its text is needed.
-_CELLS, _SLOT = 1 << 20, np.uint64((1 << 40) - 1)
+_CELLS, _SLOT = 1 << 20, np.uint64((1 << 32) - 1)
 
 _BREAK, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -77,6 +77,17 @@ def phrase_filter(slots: DataFrame) -> np.ndarray:
     return bits
 
 
+def text_slots(phrases: DataFrame) -> DataFrame:
+    """The ``slot`` of each ``phrase``."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch["phrase"]):
+                slots = span_hashes(data, offsets[:-1], offsets[1:]) & _SLOT
+                yield pa.RecordBatch.from_arrays([pa.array(slots.view(np.int64))], ["slot"])
+
+    return phrases.select("phrase").mapInArrow(place, "slot long")
+
+
 def frequent_slots(docs: DataFrame, sizes: Sequence[int], part: int, known: np.ndarray, least: int) -> DataFrame:
     """The ``slot`` of every phrase of the given sizes that may occur ``least`` times; phrases that share one count together.
 
@@ -100,13 +111,13 @@ def frequent_slots(docs: DataFrame, sizes: Sequence[int], part: int, known: np.n
 
 
 def count_phrases(docs: DataFrame, sizes: Sequence[int], chosen: np.ndarray | None = None) -> DataFrame:
-    """Occurrences of all phrases of the given sizes that the filter ``chosen`` lets through: ``lang``, ``phrase``, ``slot``, ``n``.
+    """Occurrences of all phrases of the given sizes that the filter ``chosen`` lets through: ``lang``, ``phrase``, ``n``.
 
     Without a filter all phrases count, and a row with a null phrase gives the
     number of all words of each language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "phrase", "slot", "n"]
+        names = ["lang", "phrase", "n"]
         for batch in batches:
             langs = pc.fill_null(batch["lang"], UNKNOWN).dictionary_encode()
             codes = langs.indices.to_numpy()
@@ -115,8 +126,7 @@ def count_phrases(docs: DataFrame, sizes: Sequence[int], chosen: np.ndarray | No
                 lang = codes[row + words.text]
                 if chosen is None:
                     total = np.bincount(lang, minlength=len(langs.dictionary))
-                    none = pa.nulls(len(total))
-                    yield pa.RecordBatch.from_arrays([langs.dictionary, none.cast(pa.string()), none.cast(pa.int64()), pa.array(total)], names)
+                    yield pa.RecordBatch.from_arrays([langs.dictionary, pa.nulls(len(total), pa.string()), pa.array(total)], names)
                 for size in sizes:
                     at = words.phrases(size)
                     hashes = words.hashes(at, size)
@@ -124,11 +134,11 @@ def count_phrases(docs: DataFrame, sizes: Sequence[int], chosen: np.ndarray | No
                         held = _held(chosen, hashes)
                         at, hashes = at[held], hashes[held]
                     _, first, n = np.unique(hashes + mixed(lang[at].astype(np.uint64)), return_index=True, return_counts=True)
-                    at, slots = at[first], (hashes[first] & _SLOT).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), words.strings(at, size), pa.array(slots), pa.array(n)], names)
+                    at = at[first]
+                    yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), words.strings(at, size), pa.array(n)], names)
 
-    return (docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, slot long, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("slot").alias("slot")))
+    return (docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -144,12 +154,12 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     ship_package(docs.sparkSession)
     words = count_phrases(docs, [1]).filter((F.col("n") >= least) | F.col("phrase").isNull()).checkpoint()
     if longest < 2:
-        return words.select("lang", "phrase", "n")
-    chosen = pairs = phrase_filter(frequent_slots(docs, [2], 1, phrase_filter(words.filter("phrase IS NOT NULL")), least))
+        return words
+    chosen = pairs = phrase_filter(frequent_slots(docs, [2], 1, phrase_filter(text_slots(words.filter("phrase IS NOT NULL"))), least))
     if longest > 2:
         chosen = pairs | phrase_filter(frequent_slots(docs, range(3, longest + 1), 2, pairs, least))
     longer = count_phrases(docs, range(2, longest + 1), chosen).filter(F.col("n") >= least).checkpoint()
-    return words.unionByName(longer).select("lang", "phrase", "n")
+    return words.unionByName(longer)
 
 
 def _stream(phrases: DataFrame, words: DataFrame, backwards: bool, longest: int) -> DataFrame:
