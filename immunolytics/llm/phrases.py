@@ -110,11 +110,12 @@ def frequent_slots(docs: DataFrame, sizes: Sequence[int], part: int, known: np.n
             .filter(F.col("n") >= least).select("slot"))
 
 
-def count_phrases(docs: DataFrame, sizes: Sequence[int], chosen: np.ndarray | None = None) -> DataFrame:
+def count_phrases(docs: DataFrame, sizes: Sequence[int], chosen: np.ndarray | None = None, by_parts: int = 0) -> DataFrame:
     """Occurrences of all phrases of the given sizes that the filter ``chosen`` lets through: ``lang``, ``phrase``, ``n``.
 
-    Without a filter all phrases count, and a row with a null phrase gives the
-    number of all words of each language.
+    Phrases of ``by_parts`` words count where the filter lets both parts through that
+    are one word shorter, which then must be counted too. Without a filter all phrases
+    count, and a row with a null phrase gives the number of all words of each language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "n"]
@@ -127,12 +128,17 @@ def count_phrases(docs: DataFrame, sizes: Sequence[int], chosen: np.ndarray | No
                 if chosen is None:
                     total = np.bincount(lang, minlength=len(langs.dictionary))
                     yield pa.RecordBatch.from_arrays([langs.dictionary, pa.nulls(len(total), pa.string()), pa.array(total)], names)
+                good = np.zeros(len(words.text), bool)
                 for size in sizes:
                     at = words.phrases(size)
+                    if size == by_parts:
+                        at = at[good[at] & good[at + 1]]
                     hashes = words.hashes(at, size)
-                    if chosen is not None:
+                    if chosen is not None and size != by_parts:
                         held = _held(chosen, hashes)
                         at, hashes = at[held], hashes[held]
+                    good[:] = False
+                    good[at] = True
                     _, first, n = np.unique(hashes + mixed(lang[at].astype(np.uint64)), return_index=True, return_counts=True)
                     at = at[first]
                     yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), words.strings(at, size), pa.array(n)], names)
@@ -156,9 +162,10 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     if longest < 2:
         return words
     chosen = pairs = phrase_filter(frequent_slots(docs, [2], 1, phrase_filter(text_slots(words.filter("phrase IS NOT NULL"))), least))
-    if longest > 2:
-        chosen = pairs | phrase_filter(frequent_slots(docs, range(3, longest + 1), 2, pairs, least))
-    longer = count_phrases(docs, range(2, longest + 1), chosen).filter(F.col("n") >= least).checkpoint()
+    if longest > 3:
+        chosen = pairs | phrase_filter(frequent_slots(docs, range(3, longest), 2, pairs, least))
+    # The longest phrases are few where their parts are frequent, so their texts are counted at once.
+    longer = (count_phrases(docs, range(2, longest + 1), chosen, longest if longest > 2 else 0).filter(F.col("n") >= least).checkpoint())
     return words.unionByName(longer)
 
 
