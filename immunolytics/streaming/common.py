@@ -1,8 +1,9 @@
 """Sources, sinks and run helpers shared by the streaming jobs.
 
-Output is exactly-once: jobs use ``foreachBatch`` and write each micro-batch as its own load partition: a replayed batch carries the
-same id and replaces only its own partition, and lookups of stored rows leave
-that partition out.
+Output is exactly-once. Jobs use ``foreachBatch`` and either write each
+micro-batch as its own load partition (a replayed batch carries the same id and
+replaces only its own partition, and lookups of stored rows leave that partition
+out), or merge it into the parts of a stored table that it touches (`merge_rows`).
 """
 
 from __future__ import annotations
@@ -67,4 +68,45 @@ def published(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return read_table_or_empty(spark, table, schema).drop("_load")
 
 
-__all__ = ["batch_loads", "event_time", "published", "run_to_end", "stored_except", "table_stream", "wall_clock", "write_load"]
+def _finished(spark: SparkSession, location: str) -> bool:
+    """Whether the last write to ``location`` was committed."""
+    try:
+        spark.read.text(f"{location}/_SUCCESS")
+        return True
+    except Exception as err:  # a missing path is reported as an analysis error
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
+def merge_rows(rows: DataFrame, table: str, schema: str, part: str, load_id: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Combine ``rows`` with the stored rows of the same parts, and store the result in place of those parts.
+
+    ``part`` is the SQL expression of a row's folder (a month, or a bucket of a key), so a
+    micro-batch reads and rewrites only what it touches; the number of parts must
+    not grow with the rows. ``combine`` reduces old and new rows together and must
+    give the same when rows are merged again. The result first goes to
+    ``<table>_pending``: a batch that stopped while its parts were being replaced
+    finds it there when it runs again, so no stored row is lost.
+    """
+    spark, pending = rows.sparkSession, f"{table}_pending"
+    full = f"{schema}, _part string"
+
+    def ready() -> DataFrame:
+        return read_table_or_empty(spark, pending, f"{full}, _load string").filter(F.col("_load") == load_id).drop("_load")
+
+    if not _finished(spark, pending) or ready().isEmpty():
+        parts = [r[0] for r in rows.select(F.expr(part).cast("string")).distinct().collect()]
+        stored = read_table_or_empty(spark, table, full).filter(F.col("_part").isin(parts)).drop("_part")
+        merged = combine(stored.unionByName(rows, allowMissingColumns=True)).withColumn("_part", F.expr(part).cast("string"))
+        merged.withColumn("_load", F.lit(load_id)).write.mode("overwrite").parquet(pending)
+    (ready().hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_part").parquet(table))
+
+
+def merged_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a table kept by `merge_rows`, with their part as ``_part``."""
+    return read_table_or_empty(spark, table, f"{schema}, _part string")
+
+
+__all__ = ["batch_loads", "event_time", "merge_rows", "merged_rows", "published", "run_to_end", "stored_except", "table_stream", "wall_clock", "write_load"]

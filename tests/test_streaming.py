@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from immunolytics.plans.incremental import dose_days_of, store_dose_days
 from immunolytics.registry import Registry
 from immunolytics.streaming import diagnoses as sd
 from immunolytics.streaming import doses as sv
-from immunolytics.streaming.common import table_stream
-from tests.conftest import duckdb_rows, rows_of
+from immunolytics.streaming.common import merge_rows, table_stream
+from tests.conftest import assert_same_rows, duckdb_rows, rows_of
 
 PARTS = 4
 
@@ -114,3 +117,49 @@ def test_dose_day_lookup_reads_only_the_patients_buckets(spark, odd, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "bucket#" in line)
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (IN|=) ", scan), scan
+
+
+def _stored(spark, path):
+    return spark.read.parquet(str(path)).drop("_part", "_load")
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_stored_tables_hold_every_row_once(spark, odd, tmp_path, newest_first):
+    reg = Registry.open(spark, odd)
+    _twice(spark, odd, "vaccinated", tmp_path / "a", lambda s, f, last: sv.dedup_doses(s, f"{f}/out"), newest_first)
+    assert_same_rows(_stored(spark, tmp_path / "a/out/doses").select("date", "ssno", "station", "entered_at"), odd, sv.STREAM_DOSE_DEDUP_SQL)
+    _twice(spark, odd, "vaccinated", tmp_path / "b", lambda s, f, last: sv.patient_dose_state(s, f"{f}/out"), newest_first)
+    assert_same_rows(_stored(spark, tmp_path / "b/out/states").drop("days"), odd, sv.STREAM_PATIENT_DOSE_STATE_SQL)
+    _twice(spark, odd, "vaccinated", tmp_path / "c", lambda s, f, last: sv.dose_type_enrichment(s, reg, f"{f}/out"), newest_first)
+    assert_same_rows(_stored(spark, tmp_path / "c/out/unmatched").select("date", "station", "ssno", "entered_at"), odd, """
+        SELECT date, station, ssno, min(entered_at) FROM vaccinated v WHERE NOT EXISTS (
+          SELECT 1 FROM vaccination s JOIN batch b ON b.batchid = s.batchid WHERE s.date = v.date AND s.station = v.station)
+        GROUP BY date, station, ssno""")
+
+
+def test_day_counts_are_written_when_the_day_closes(spark, tmp_path):
+    day = lambda d: dt.date(2022, 1, d)
+    at = lambda d, hour=9: dt.datetime(2022, 1, d, hour)
+    batches = [[(day(3), "p1", "A", at(3)), (day(3), "p1", "A", at(3)), (day(4), "p2", "A", at(5))],
+               [(day(3), "p2", "A", at(10, 23)), (day(5), "p3", "B", at(11, 0))],  # the 3rd closes at midnight before the 11th
+               [(day(3), "p4", "A", at(11)), (day(12), "p5", "B", at(12))]]  # p4 was entered too late; the 4th closes
+    written = []
+    for k, rows in enumerate(batches):
+        (spark.createDataFrame(rows, "date date, ssno string, station string, entered_at timestamp_ntz").coalesce(1)
+         .write.mode("append").parquet(f"{tmp_path}/vaccinated.parquet"))
+        counts = sv.daily_station_doses(table_stream(spark, str(tmp_path), "vaccinated"), f"{tmp_path}/out", complete=False)
+        written.append({(r.station, r.date.day): r.doses for r in counts.collect()})
+    assert written == [{}, {("A", 3): 2}, {("A", 3): 2, ("A", 4): 1}]
+    assert [r.ssno for r in _stored(spark, tmp_path / "out/late").collect()] == ["p4"]
+
+
+def test_merge_that_stopped_half_way_loses_no_stored_row(spark, tmp_path):
+    table, schema = f"{tmp_path}/t", "k int, v int"
+    merge = lambda rows, load: merge_rows(spark.createDataFrame(rows, schema), table, schema, "k % 2", load,
+                                          lambda df: df.groupBy("k").agg(F.min("v").alias("v")))
+    merge([(1, 5), (2, 5), (3, 5)], "first")
+    merge([(1, 4), (5, 9)], "second")
+    # The stop: the old folder of odd keys is gone, the new one is not in place yet.
+    shutil.rmtree(f"{table}/_part=1")
+    merge([(1, 4), (5, 9)], "second")
+    assert sorted(tuple(r) for r in _stored(spark, table).collect()) == [(1, 4), (2, 5), (3, 5), (5, 9)]
