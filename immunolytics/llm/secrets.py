@@ -20,8 +20,6 @@ _KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A
 _USER = re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.A | re.I)
 _ENDPOINT = re.compile(r"\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+", re.A | re.I)
 _SCOPE_END = re.compile(r"\n[ \t\r]*\n")
-# Characters between two parts, within one paragraph, up to which they count as one credential.
-REACH = 400
 
 KINDS = ("assign", "access", "hex", "key", "user", "endpoint")
 Span = tuple[int, str, int]
@@ -37,13 +35,13 @@ def certain_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, certain: list[Span]) -> list[Span]:
-    """Weak candidates that stand near a complementary part.
+    """Weak candidates that share a scope with a complementary part.
 
-    A bare key counts when an access identifier, a user name or an endpoint is
-    within reach in its paragraph; the user names and endpoints count when a
-    key or an assigned secret is. The parts of each side are sorted by
-    position, so every candidate looks up its nearest partners by bisection
-    and no list of pairs is formed.
+    Scopes are paragraphs, the intervals between blank lines; no part runs over
+    one. A bare key counts when an access identifier, a user name or an endpoint
+    lies in its scope, however far away; user names and endpoints count when a
+    key or an assigned secret does. Each side only keeps the scopes that it
+    occurs in, so no list of pairs is formed.
     """
     keys = [(m.start(), "key", m.end()) for m in _KEY.finditer(text)]
     strong = [s for s in certain if s[1] == "assign"]
@@ -52,21 +50,16 @@ def linked_spans(text: str, certain: list[Span]) -> list[Span]:
     named = [(m.start(), "user", m.end()) for m in _USER.finditer(text)]
     if "://" in text:
         named += [(m.start(), "endpoint", m.end()) for m in _ENDPOINT.finditer(text)]
-    named.sort()
     borders = [m.start() for m in _SCOPE_END.finditer(text)]
 
-    def near(candidates: list[Span], partners: list[Span]) -> list[Span]:
-        starts, out = [p[0] for p in partners], []
-        for start, kind, end in candidates:
-            at = bisect.bisect_left(starts, start)
-            for other, _, stop in partners[max(0, at - 1):at + 1]:
-                scope = bisect.bisect_left(borders, start) == bisect.bisect_left(borders, other)
-                if scope and max(start, other) - min(end, stop) <= REACH:
-                    out.append((start, kind, end))
-                    break
-        return out
-
-    return near(keys, sorted(named + [s for s in certain if s[1] == "access"])) + near(named, sorted(keys + strong))
+    def scope(span: Span) -> int:
+        return bisect.bisect_left(borders, span[0])
+
+    def linked(candidates: list[Span], partners: list[Span]) -> list[Span]:
+        held = {scope(partner) for partner in partners}
+        return [span for span in candidates if scope(span) in held]
+
+    return linked(keys, named + [s for s in certain if s[1] == "access"]) + linked(named, keys + strong)
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
