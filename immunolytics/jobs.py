@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import (approximate, coverage, deliveries, incremental, logistics, models, people, quality,
-                                 report, safety, signals, staffing, stock, tracing)
+from immunolytics.plans import (approximate, coverage, deliveries, incremental, invitations, logistics, models, people,
+                                 quality, report, safety, signals, staffing, stock, tracing)
 from immunolytics.registry import Registry
 from immunolytics.session import ensure_checkpoint_dir, new_run_dir
 from immunolytics.sources.sinks import publish_table, replace_table
@@ -238,6 +238,10 @@ def mixed_schedule_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.mixed_schedule_patients(_reg(spark, data_dir))
 
 
+def schedule_next_doses(spark: SparkSession, data_dir: str, as_of=invitations.DEFAULT_INVITE_FROM) -> DataFrame:
+    return invitations.schedule_next_doses(_reg(spark, data_dir), as_of)
+
+
 def completed_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.completed_schedules(_reg(spark, data_dir))
 

@@ -9,7 +9,7 @@ import pytest
 from immunolytics import jobs
 from tests.conftest import assert_same_rows
 
-MODULES = ["plans.approximate", "plans.coverage", "plans.incremental", "plans.logistics", "plans.people", "plans.quality",
+MODULES = ["plans.approximate", "plans.coverage", "plans.incremental", "plans.invitations", "plans.logistics", "plans.people", "plans.quality",
            "plans.report", "plans.safety", "plans.signals", "plans.staffing", "plans.stock", "plans.tracing", "streaming.doses",
            "streaming.diagnoses"]
 
