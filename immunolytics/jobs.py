@@ -17,6 +17,7 @@ from immunolytics.plans import (approximate, coverage, deliveries, incremental,
                                  quality, report, safety, signals, staffing, stock, tracing)
 from immunolytics.registry import Registry
 from immunolytics.session import ensure_checkpoint_dir, new_run_dir
+from immunolytics.sources import workbook
 from immunolytics.sources.sinks import publish_table, replace_table
 from immunolytics.streaming import diagnoses as sdiag
 from immunolytics.streaming import doses as sdoses
@@ -345,6 +346,16 @@ def load_registry(spark: SparkSession, data_dir: str, target: str | None = None)
     return quality.load_registry(_reg(spark, data_dir), _run_dir(spark, "load-registry", target))
 
 
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the workbooks that stations sent in (table ``workbook``: file, content), as a typed record of its raw table.
+
+    Values of the wrong type are listed in ``rejected`` so that the sender can correct them.
+    """
+    ensure_checkpoint_dir(spark)
+    files = spark.read.parquet(f"{data_dir}/workbook.parquet").withColumnRenamed("file", "path")
+    return workbook.workbook_rows(workbook.raw_tables(files))
+
+
 # Incremental loads and stored layouts
 def extend_registry(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     return deliveries.extend_registry(_reg(spark, data_dir), _run_dir(spark, "registry", target))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import uuid
 import zipfile
 from xml.sax.saxutils import escape
@@ -11,7 +12,8 @@ from xml.sax.saxutils import escape
 from immunolytics.sources.sinks import publish_table
 from immunolytics.schema import TABLES
 from immunolytics.sources.jdbc import read_registry_database
-from immunolytics.sources.workbook import ingest_workbooks
+from immunolytics import jobs
+from immunolytics.sources.workbook import ingest_workbooks, raw_tables, workbook_rows
 from tests.fixture import registry
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -77,6 +79,37 @@ def test_workbooks_fix_headers_and_keep_positions(spark, tmp_path):
     assert tables["patient"].count() == 0
 
 
+def test_workbook_values_of_the_wrong_type_are_reported(spark):
+    # Made-up rows with the slips that typed-in sheets hold.
+    books = [("a", _xlsx({"Other": [["x"], [1]], "VaccineBatch": [
+                 ["batchID", "amount", "Type ", "manufDate", "location"], ["B1", "n/a", "V1", "31.2.1960", "North"],
+                 [None, " ", None], ["B2", 20.0, "V1", dt.date(2021, 1, 5), None]]})),
+             ("b", _xlsx({"Transportation log": [["batchID", "dateArr"], [], ["B1", "2021-05-02"], [], ["B2", "unknown"]], "Symptoms": []})),
+             ("c", _xlsx({"Transportation log": [["batchID", "dateArr"], ["B3", None]]}))]
+    tables = raw_tables(spark.createDataFrame(books, "path string, content binary"))
+    batches = {r.batchid: r for r in tables["batch"].collect()}
+    assert sorted(batches) == ["B1", "B2"] and (batches["B2"].amount, batches["B2"].manufdate) == (20, dt.date(2021, 1, 5))
+    assert [tuple(x) for x in batches["B1"]._rejected] == [("amount", "n/a"), ("manufdate", "31.2.1960")]
+    assert (batches["B1"].amount, batches["B1"].manufdate, batches["B1"].station, batches["B2"]._row) == (None, None, "North", 2)
+    assert sorted((r.logid, r.batchid, len(r._rejected)) for r in tables["transportlog"].collect()) == [(1, "B1", 0), (3, "B2", 1), (4, "B3", 0)]
+    assert workbook_rows(tables).groupBy("tbl").count().count() == 2
+
+
+def test_every_filled_workbook_row_arrives(spark, sf001):
+    """Rows with a value are counted in the sheets' text here, without parsing cells."""
+    filled = 0
+    for book in spark.read.parquet(f"{sf001}/workbook.parquet").collect():
+        with zipfile.ZipFile(io.BytesIO(book.content)) as z:
+            for part in z.namelist():
+                if part.startswith("xl/worksheets/") and part.endswith(".xml"):
+                    rows = re.findall(r"<row\b[^>]*?(?:/>|>(.*?)</row>)", z.read(part).decode(), re.S)
+                    filled += sum(1 for r in rows if re.search(r"<v>[^<]|<t[^>]*>[^<]", r)) - 1
+    got = jobs.ingest_workbooks(spark, sf001).collect()
+    assert len(got) == filled > 1000 and len({(r.tbl, r.file, r.row) for r in got}) == filled
+    wrong = [x for r in got for x in r.rejected]
+    assert 0 < len(wrong) < 0.02 * filled and len({r.tbl for r in got}) == len(TABLES)
+
+
 def test_jdbc_round_trip(spark):
     reg = registry(spark)
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
