@@ -29,6 +29,14 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(frame) if frame.limit(limit + 1).count() <= limit else frame
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes to differ from every column of the frame."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into (first row, UTF-8 bytes, row offsets) blocks of about ``limit`` bytes; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

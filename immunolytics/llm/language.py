@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immunolytics.llm.common import read_table, text_blocks
+from immunolytics.llm.common import free_name, read_table, text_blocks
 from immunolytics.session import ship_package
 
 # Bytes that the network reads in a row; each byte of a text is in exactly one such window.
@@ -143,12 +143,16 @@ def train_language_network(docs: DataFrame) -> ByteLanguageNetwork | None:
     Takes up to ``SAMPLE_DOCUMENTS`` documents of each language, by a hash of
     their id, and ``CUTS`` cuts from anywhere in each. Only those cuts reach the driver.
     """
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    cut = "substring(text, 1 + cast(pmod(xxhash64(doc_id, cut), greatest(length(text) - {0}, 0) + 1) as int), {0})".format(WINDOW)
-    sample = (docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
-              .withColumn("place", F.row_number().over(place)).filter(F.col("place") <= SAMPLE_DOCUMENTS)
-              .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(CUTS))))
-              .select("lang", "doc_id", "cut", F.expr(cut).alias("text")).toPandas().sort_values(["lang", "doc_id", "cut", "text"]))
+    cuts = ("transform(sequence(1, {1}), cut -> struct(cut, substring(text, 1 + cast("
+            "pmod(xxhash64(doc_id, cut), greatest(length(text) - {0}, 0) + 1) as int), {0}) as text))").format(WINDOW, CUTS)
+    # Only the cuts are shuffled. Each language is first thinned out in many groups, so no task sorts all documents of one.
+    order = ["drawn", "doc_id", "text_hash"]
+    sample = (docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
+              .select("doc_id", "lang", F.xxhash64("doc_id").alias("drawn"), F.xxhash64("text").alias("text_hash"), F.expr(cuts).alias("cuts")))
+    for groups in (["lang", F.pmod("text_hash", F.lit(256))], ["lang"]):
+        sample = (sample.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+                  .filter(F.col("place") <= SAMPLE_DOCUMENTS).drop("place"))
+    sample = sample.select("lang", "doc_id", F.inline("cuts")).toPandas().sort_values(["lang", "doc_id", "cut", "text"])
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())
@@ -164,17 +168,18 @@ def identify_languages(docs: DataFrame, network: ByteLanguageNetwork | None) ->
 
     Null texts, texts without a letter, and all texts when there is no network
     are ``und`` with score 0. Row by row in Arrow batches, without a shuffle;
-    columns already named so are replaced, all others pass through.
+    columns already named so are replaced, all others pass through unchanged.
     """
     ship_package(docs.sparkSession)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "_letter")]
-    frame = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letter"))
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    letter = free_name(docs, "_letter")
+    frame = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(letter))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch["text"]):
                 part = batch.slice(row, len(offsets) - 1)
-                known = part["_letter"].to_numpy(zero_copy_only=False).astype(bool) & (network is not None)
+                known = part[letter].to_numpy(zero_copy_only=False).astype(bool) & (network is not None)
                 chances = network.pooled(data, offsets) if network else np.zeros((len(known), 1))
                 names = np.array([*network.languages] if network else [UNDETERMINED], object)
                 labels = np.where(known, names[chances.argmax(axis=1)], UNDETERMINED)
@@ -182,7 +187,7 @@ def identify_languages(docs: DataFrame, network: ByteLanguageNetwork | None) ->
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], pa.array(labels, pa.string()), pa.array(score)],
                                                  [*kept, "lang_pred", "score"])
 
-    return frame.mapInArrow(predict, frame.drop("_letter").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
+    return frame.mapInArrow(predict, frame.drop(letter).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immunolytics.llm.common import broadcast_if_small, read_table
+from immunolytics.llm.common import broadcast_if_small, free_name, read_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BLANK = " \t\n\x0b\f\r"
@@ -86,15 +86,15 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, spare_copies: bo
     ``n_lines`` and ``n_dropped`` replace columns of those names. With
     ``spare_copies``, a text that many documents hold stays in all of them.
     """
-    keep = shared_line_bitmaps(docs, min_documents, spare_copies).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
-    both = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    mark = free_name(docs, "_shared")
+    keep = shared_line_bitmaps(docs, min_documents, spare_copies).select(F.struct("*").alias(mark))
+    both = docs.join(keep, F.col("doc_id").eqNullSafe(F.col(f"{mark}.doc_id")) & (F.xxhash64("text") == F.col(f"{mark}.text_hash")), "left")
     kept = F.filter(split_lines(F.col("text")), lambda _, i: F.coalesce(
-        F.getbit(F.get("_keep", F.floor(i / 64).cast("int")), i % 64), F.lit(1)) == 1)
+        F.getbit(F.get(f"{mark}.keep", F.floor(i / 64).cast("int")), i % 64), F.lit(1)) == 1)
     return (both.withColumns({"n_lines": F.size(split_lines(F.col("text"))).cast("long"),
-                              "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
-                              "text": F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))})
-            .drop("_id", "_hash", "_dropped", "_keep"))
+                              "n_dropped": F.coalesce(f"{mark}.n_dropped", F.lit(0)).cast("long"),
+                              "text": F.when(F.col(f"{mark}.keep").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))})
+            .drop(mark))
 
 
 def shared_line_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,19 @@ def test_odd_rows(make_docs):
     assert {r.lang_pred for r in rows if not (r.text or "").strip()} == {"und"}
     assert identify_languages(make_docs([]), None).count() == 0
     assert {r.lang_pred for r in identify_languages(make_docs(ODD), None).collect()} == {"und"}
+
+
+def test_columns_with_clashing_names_pass_through(make_docs):
+    docs = make_docs([(1, "text"), (2, None)])
+    docs = docs.withColumns({"_letter": docs.doc_id, "_LETTER_": docs.doc_id, "Score": docs.doc_id})
+    found = identify_languages(docs, None)
+    assert found.columns == [*docs.columns[:-1], "lang_pred", "score"]
+    assert sorted((r.doc_id, r._letter, r["_LETTER_"], r.score) for r in found.collect()) == [(1, 1, 1, 0.0), (2, 2, 2, 0.0)]
+
+
+def test_the_sample_takes_the_first_drawn_documents_of_each_language(make_docs, monkeypatch):
+    monkeypatch.setattr("immunolytics.llm.language.SAMPLE_DOCUMENTS", 5)
+    seen = []
+    monkeypatch.setattr(ByteLanguageNetwork, "fit", lambda self, codes, valid, labels: seen.append((codes.shape[1], np.bincount(labels).tolist())))
+    train_language_network(make_docs([(i, f"text {i}", "s", "en" if i % 3 else "de") for i in range(90)] + [(99, "x", "s", "sv")]))
+    assert seen == [(33, [15, 15, 3])]

@@ -42,3 +42,12 @@ def test_many_lines_case_and_gaps(make_docs):
 
 def test_empty_table(make_docs):
     assert drop_shared_lines(make_docs([])).count() == 0
+
+
+def test_columns_with_clashing_names_pass_through(make_docs):
+    docs = make_docs([(i, f"Footer\nline {i}") for i in range(4)])
+    for name in ("_keep", "_id", "_hash", "_dropped", "_shared", "_Shared_", "keep", "text_hash", "position", "n_lines"):
+        docs = docs.withColumn(name, docs.doc_id + 10)
+    rows = drop_shared_lines(docs, 3).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped, r._keep, r._shared, r["_Shared_"], r.text_hash) for r in rows) == [
+        (i, f"line {i}", 2, 1, i + 10, i + 10, i + 10, i + 10) for i in range(4)]
