@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunolytics.functions import concat_range, parse_date
@@ -27,6 +27,9 @@ DEFAULT_CUTOFF = dt.datetime(2022, 1, 1)
 # Doses are stored without the time at which they were entered.
 COLUMNS = {t: [c for c in STORED_SCHEMAS[t].fieldNames() if c != "entered_at"] for t in TABLES}
 QUARANTINED = ("invalid", "conflict", "orphan")
+# The columns that rows are spread by: part of the key, and for records of people also the reference to
+# their large parent table, so that rows move once for combining, key checks and references.
+SPREAD_BY = {**PRIMARY_KEYS, "vaccinationshift": ("worker",), "vaccinated": ("ssno",), "diagnosis": ("ssno",)}
 
 
 def invalid_row(table: str) -> Column:
@@ -44,7 +47,7 @@ def _conformed(table: str, raw: DataFrame) -> DataFrame:
 
     ``date_text`` keeps what was entered as the date of an invalid diagnosis.
     """
-    rows = raw.withColumn("invalid", invalid_row(table)).withColumn("date_text", F.lit(None).cast("string"))
+    rows = raw.repartition(*SPREAD_BY[table]).withColumn("invalid", invalid_row(table)).withColumn("date_text", F.lit(None).cast("string"))
     if table == "vaccine":
         rows = rows.withColumn("criticaltemp", concat_range("tempmin", "tempmax"))
     if table == "diagnosis":
@@ -57,32 +60,31 @@ def sort_rows(table: str, raw: DataFrame, stored: Mapping[str, DataFrame]) -> Da
 
     Outcomes, the first that applies: invalid; present (stored before); conflict
     (another valid or stored row has the same key, or unique value); orphan (a
-    reference finds no stored row); stored. ``stored`` holds the stored tables;
-    of this one only rows that share a key with the delivery are compared, so a
-    small delivery does not shuffle a large table.
+    reference finds no stored row); stored. ``stored`` holds the stored parent
+    tables and, unless it has no rows yet, this table, of which only rows that
+    share a key with the delivery are compared.
     """
     columns, keys = COLUMNS[table], [list(PRIMARY_KEYS[table]), *([c] for c in UNIQUE.get(table, ()))]
-    rows = _conformed(table, raw)
-    bad = rows.filter("invalid").withColumn("outcome", F.lit("invalid"))
-    good = rows.filter("NOT invalid").select(*columns, "n")
-    known = [stored[table].join(good.select(*key).distinct(), key, "left_semi") for key in keys]
-    known = reduce(DataFrame.unionByName, known).select(*columns, F.lit(0).cast("long").alias("n"), F.lit(True).alias("present"))
-    both = (good.withColumn("present", F.lit(False)).unionByName(known)
-            .groupBy(*columns).agg(F.sum("n").alias("n"), F.max("present").alias("present")))
-    clash = F.lit(False)
+    rows = _conformed(table, raw).withColumn("present", F.lit(False))
+    if table in stored:
+        good = rows.filter("NOT invalid")
+        known = reduce(DataFrame.unionByName, [stored[table].join(good.select(*key).distinct(), key, "left_semi") for key in keys])
+        known = known.select(*columns, F.lit(None).cast("string").alias("date_text"), F.lit(False).alias("invalid"),
+                             F.lit(0).cast("long").alias("n"), F.lit(True).alias("present"))
+        rows = (rows.unionByName(known).groupBy(*columns, "date_text", "invalid")
+                .agg(F.sum("n").alias("n"), F.max("present").alias("present")))
     for i, key in enumerate(keys):
-        shared = both.groupBy(*key).agg(F.count("*").alias("_rows")).filter("_rows > 1").select(*key, F.lit(True).alias(f"_clash{i}"))
-        both = both.join(shared, key, "left")
-        clash = clash | F.col(f"_clash{i}").isNotNull()
+        rows = rows.withColumn(f"_holders{i}", F.count_if(~F.col("invalid")).over(Window.partitionBy(*key)))
+    clash = reduce(lambda a, b: a | b, [F.col(f"_holders{i}") > 1 for i in range(len(keys))])
     orphan = F.lit(False)
     for i, (_, column, parent, key) in enumerate(reference for reference in FOREIGN_KEYS if reference[0] == table):
         # Keys of stored tables are unique, so this join adds no rows.
         found = stored[parent].select(F.col(key).alias(column), F.lit(True).alias(f"_found{i}"))
-        both = both.join(found, column, "left")
+        rows = rows.join(found, column, "left")
         orphan = orphan | (F.col(column).isNotNull() & F.col(f"_found{i}").isNull())
-    outcome = F.when(F.col("present"), "present").when(clash, "conflict").when(orphan, "orphan").otherwise("stored")
-    sorted_rows = both.filter("n > 0").withColumn("outcome", outcome).select(*columns, F.lit(None).cast("string").alias("date_text"), "n", "outcome")
-    return sorted_rows.unionByName(bad.drop("invalid"))
+    outcome = (F.when(F.col("invalid"), "invalid").when(F.col("present"), "present").when(clash, "conflict")
+               .when(orphan, "orphan").otherwise("stored"))
+    return rows.filter("n > 0").select(*columns, "date_text", "n", outcome.alias("outcome"))
 
 
 def _published(spark: SparkSession, root: str) -> dict[str, dict]:
@@ -107,13 +109,16 @@ def _rows(spark: SparkSession, root: str, table: str, attempts: Sequence[str]) -
     return rows.filter(F.col("attempt").isin(list(attempts)))
 
 
-def stored_registry(spark: SparkSession, root: str, unfinished: Sequence[str] = ()) -> dict[str, DataFrame]:
+def _stored(spark: SparkSession, root: str, table: str, attempts: Sequence[str]) -> DataFrame:
+    return _rows(spark, root, table, attempts).filter("outcome = 'stored'").select(*COLUMNS[table])
+
+
+def stored_registry(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The twelve stored tables as all published deliveries left them, also published as views named ``registry_<table>``."""
-    attempts = [e["attempt"] for e in _published(spark, root).values()] + list(unfinished)
-    tables = {t: _rows(spark, root, t, attempts).filter("outcome = 'stored'").select(*COLUMNS[t]) for t in TABLES}
-    if not unfinished:
-        for name, frame in tables.items():
-            frame.createOrReplaceTempView(f"registry_{name}")
+    attempts = [e["attempt"] for e in _published(spark, root).values()]
+    tables = {t: _stored(spark, root, t, attempts) for t in TABLES}
+    for name, frame in tables.items():
+        frame.createOrReplaceTempView(f"registry_{name}")
     return tables
 
 
@@ -129,16 +134,20 @@ def add_delivery(spark: SparkSession, root: str, delivery: str, tables: Mapping[
     A delivery that is already published is left as it is. One that stopped
     before is done again from the start under a new attempt.
     """
-    if delivery in _published(spark, root):
+    published = _published(spark, root)
+    if delivery in published:
         return
     attempt, counts = f"{delivery}-{uuid.uuid4().hex[:12]}", []
+    attempts = [*(e["attempt"] for e in published.values()), attempt]
     for table in (t for t in TABLES if t in tables):
-        rows = sort_rows(table, tables[table], stored_registry(spark, root, [attempt]))
+        # Before the first delivery is published, no row of the table itself can be stored.
+        needed = {parent for child, _, parent, _ in FOREIGN_KEYS if child == table} | ({table} if published else set())
+        rows = sort_rows(table, tables[table], {t: _stored(spark, root, t, attempts) for t in needed})
         # Rows that are present already are counted below, not stored again.
         (rows.filter("outcome <> 'present'").withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("attempt", "outcome").parquet(f"{root}/{table}"))
         written = {r[0]: r[1] for r in _rows(spark, root, table, [attempt]).groupBy("outcome").agg(F.sum("n")).collect()}
-        present = tables[table].count() - sum(written.values())
+        present = tables[table].count() - sum(written.values()) if published else 0
         counts += [[table, outcome, n] for outcome, n in {**written, "present": present}.items() if n]
     entry = json.dumps({"delivery": delivery, "attempt": attempt, "counts": counts})
     spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{root}/_published/{delivery}")

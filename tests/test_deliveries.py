@@ -113,3 +113,14 @@ def test_repeated_and_interrupted_deliveries_add_nothing_twice(spark, small, tmp
     # The same rows under another name are present already.
     deliveries.add_delivery(spark, root, "3", {"vaccinated": late, "patient": small["patient"]})
     assert {t: f.count() for t, f in deliveries.stored_registry(spark, root).items()} == once
+
+
+def test_first_delivery_reads_its_rows_and_their_parents_once(spark):
+    day, at = dt.date(2021, 5, 1), dt.datetime(2021, 5, 1, 9)
+    doses = [(day, "A", "p1", at), (day, "A", "p1", at), (day, "A", "p2", at), (day, "B", "p2", at), (day, "A", "p9", at), (day, "A", None, at)]
+    parents = {"vaccstation": spark.createDataFrame([("A",), ("B",)], "name string"), "patient": spark.createDataFrame([("p1",), ("p2",)], "ssno string")}
+    rows = deliveries.sort_rows("vaccinated", spark.createDataFrame(doses, "date date, station string, ssno string, entered_at timestamp_ntz"), parents)
+    assert sorted((r.outcome, r.ssno, r.n) for r in rows.filter("ssno IS NOT NULL").collect()) == [
+        ("conflict", "p2", 1), ("conflict", "p2", 1), ("orphan", "p9", 1), ("stored", "p1", 2)]
+    assert [r.n for r in rows.filter("outcome = 'invalid'").collect()] == [1]
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
