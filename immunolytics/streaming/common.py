@@ -79,7 +79,8 @@ def _finished(spark: SparkSession, location: str) -> bool:
         raise
 
 
-def merge_rows(rows: DataFrame, table: str, schema: str, part: str, load_id: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+def merge_rows(rows: DataFrame, table: str, schema: str, part: str, load_id: str, combine: Callable[[DataFrame], DataFrame],
+               touched: DataFrame | None = None) -> None:
     """Combine ``rows`` with the stored rows of the same parts, and store the result in place of those parts.
 
     ``part`` is the SQL expression of a row's folder (a month, or a bucket of a key), so a
@@ -87,7 +88,11 @@ def merge_rows(rows: DataFrame, table: str, schema: str, part: str, load_id: str
     not grow with the rows. ``combine`` reduces old and new rows together and must
     give the same when rows are merged again. The result first goes to
     ``<table>_pending``: a batch that stopped while its parts were being replaced
-    finds it there when it runs again, so no stored row is lost.
+    finds it there when it runs again, so no stored row is lost. Where the parts hold
+    no rows yet there are none to lose, and the result is stored at once.
+
+    ``touched`` is a frame whose parts include those of ``rows``; give it where ``rows``
+    are costly to compute, as they are then computed only once.
     """
     spark, pending = rows.sparkSession, f"{table}_pending"
     full = f"{schema}, _part string"
@@ -95,12 +100,20 @@ def merge_rows(rows: DataFrame, table: str, schema: str, part: str, load_id: str
     def ready() -> DataFrame:
         return read_table_or_empty(spark, pending, f"{full}, _load string").filter(F.col("_load") == load_id).drop("_load")
 
-    if not _finished(spark, pending) or ready().isEmpty():
-        parts = [r[0] for r in rows.select(F.expr(part).cast("string")).distinct().collect()]
+    def merged(frame: DataFrame) -> DataFrame:
+        return combine(frame).withColumn("_part", F.expr(part).cast("string"))
+
+    if _finished(spark, pending) and not ready().isEmpty():
+        result = ready()
+    else:
+        parts = [r[0] for r in (rows if touched is None else touched).select(F.expr(part).cast("string")).distinct().collect()]
         stored = read_table_or_empty(spark, table, full).filter(F.col("_part").isin(parts)).drop("_part")
-        merged = combine(stored.unionByName(rows, allowMissingColumns=True)).withColumn("_part", F.expr(part).cast("string"))
-        merged.withColumn("_load", F.lit(load_id)).write.mode("overwrite").parquet(pending)
-    (ready().hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if stored.isEmpty():
+            result = merged(rows)
+        else:
+            merged(stored.unionByName(rows, allowMissingColumns=True)).withColumn("_load", F.lit(load_id)).write.mode("overwrite").parquet(pending)
+            result = ready()
+    (result.hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_part").parquet(table))
 
 

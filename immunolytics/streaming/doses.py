@@ -192,10 +192,11 @@ def dose_type_enrichment(records: DataFrame, reg: Registry, out: str) -> DataFra
         return lambda doses: doses.groupBy(*columns).agg(F.min("entered_at").alias("entered_at"))
 
     def process(batch: DataFrame, load_id: str) -> None:
-        doses = earliest(keys)(batch)
+        doses = batch.select(*keys, "entered_at")
         merge_rows(doses.join(sessions, ["date", "station"]), f"{out}/enriched", f"{DOSE_SCHEMA}, batchid string, type string", MONTH,
-                   load_id, earliest(typed))
-        merge_rows(doses.join(sessions, ["date", "station"], "left_anti"), f"{out}/unmatched", DOSE_SCHEMA, MONTH, load_id, earliest(keys))
+                   load_id, earliest(typed), touched=doses)
+        merge_rows(doses.join(sessions, ["date", "station"], "left_anti"), f"{out}/unmatched", DOSE_SCHEMA, MONTH, load_id, earliest(keys),
+                   touched=doses)
 
     _run_batches(records, out, process)
     return (merged_rows(records.sparkSession, f"{out}/enriched", f"{DOSE_SCHEMA}, batchid string, type string")

@@ -163,3 +163,22 @@ def test_merge_that_stopped_half_way_loses_no_stored_row(spark, tmp_path):
     shutil.rmtree(f"{table}/_part=1")
     merge([(1, 4), (5, 9)], "second")
     assert sorted(tuple(r) for r in _stored(spark, table).collect()) == [(1, 4), (2, 5), (3, 5), (5, 9)]
+
+
+def test_merge_into_new_parts_computes_and_writes_rows_once(spark, tmp_path):
+    table, schema, computed = f"{tmp_path}/t", "k int, v int", spark.sparkContext.accumulator(0)
+
+    def costly(rows):
+        def count(row):
+            computed.add(1)
+            return row
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(count), schema)
+
+    def merge(rows, load):
+        merge_rows(costly(rows), table, schema, "k % 2", load, lambda df: df.groupBy("k").agg(F.min("v").alias("v")),
+                   touched=spark.createDataFrame(rows, schema))
+    merge([(1, 5), (2, 5), (3, 5)], "first")
+    assert computed.value == 3
+    assert not os.path.exists(f"{table}_pending")
+    merge([(1, 4), (5, 9)], "second")
+    assert sorted(tuple(r) for r in _stored(spark, table).collect()) == [(1, 4), (2, 5), (3, 5), (5, 9)]
