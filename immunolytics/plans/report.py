@@ -94,17 +94,14 @@ def programme_report_run(reg: Registry, target: str, rebuild: bool = False) -> D
         raise ValueError(f"raw tables do not match their declared schemas: {', '.join(problems)}")
     done = {} if rebuild else finished_reports(spark, target)
     stamp = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}"
-    # The shared frames feed most reports; keep them for the length of the run.
-    shared = [reg.doses(), reg.dose_days(), reg.typed_doses(), reg.diagnoses(), reg.session_dose_counts()]
-    if len(done) < len(REPORTS):
-        for frame in shared:
-            frame.persist()
+    shared: list[DataFrame] = []
+    tables = reg
 
     def stored(name: str, build: Callable[[Registry], DataFrame]) -> DataFrame:
         location = done.get(name)
         if location is None:
             location = f"{target}/{name}/v-{stamp}-{uuid.uuid4().hex[:6]}"
-            build(reg).write.mode("errorifexists").parquet(location)
+            build(tables).write.mode("errorifexists").parquet(location)
             marker = [(name, location, stamp)]
             (spark.createDataFrame(marker, "report string, location string, written_at string").coalesce(1)
              .write.mode("errorifexists").json(f"{target}/_done/{name}-{location.rsplit('/', 1)[1]}"))
@@ -113,7 +110,11 @@ def programme_report_run(reg: Registry, target: str, rebuild: bool = False) -> D
 
     counts = []
     try:
-        stored("load_violations", lambda tables: load_registry(tables, f"{target}/registry"))
+        stored("load_violations", lambda _: load_registry(reg, f"{target}/registry"))
+        if any(name not in done for name in REPORTS):
+            # Most reports read the same frames, and three the symptom counts; keep them for the length of the run.
+            tables, shared = reg.cached_by_patient()
+            shared.append(safety.post_dose_symptom_counts(tables).persist())
         for name, build in REPORTS.items():
             rows = stored(name, build)
             if name == "patient_status":

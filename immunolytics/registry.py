@@ -118,6 +118,23 @@ class Registry:
         return self._once("critical_symptoms", lambda: self["symptom"].filter(F.col("criticality") == 1)
                           .select("name").distinct())
 
+    # Many analyses in one run -------------------------------------------------
+
+    def cached_by_patient(self) -> tuple["Registry", list[DataFrame]]:
+        """A registry over the same tables for many analyses in a row, and its cached frames, to unpersist afterwards.
+
+        Patients, doses and diagnoses are cached spread by patient code, so joins
+        and counts per patient do not shuffle them again.
+        """
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = {t: self[t].repartition(parts, "ssno") for t in ("patient", "diagnosis")}
+        reg = Registry(self.spark, {**self._frames, **spread}, self._loader)
+        reg._derived["doses"] = self["vaccinated"].select("date", "station", "ssno").repartition(parts, "ssno").distinct()
+        reg._derived["dose_days"] = reg.doses().select("date", "ssno").distinct()
+        reg._derived["typed_doses"] = reg.typed_doses().repartition(parts, "ssno")
+        cached = [reg["patient"], reg.doses(), reg.dose_days(), reg.typed_doses(), reg.diagnoses(), reg.session_dose_counts()]
+        return reg, [frame.persist() for frame in cached]
+
     # SQL access -------------------------------------------------------------
 
     def register_views(self, prefix: str = "") -> list[str]:

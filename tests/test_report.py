@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,3 +43,19 @@ def test_a_missing_column_stops_the_run_before_any_report(spark, odd, tmp_path):
     with pytest.raises(ValueError, match="patient.gender"):
         programme_report_run(Registry.open(spark, str(tmp_path)), f"{tmp_path}/reports")
     assert not os.path.exists(f"{tmp_path}/reports")
+
+
+def test_reports_per_patient_read_the_cached_frames_without_a_shuffle(spark):
+    reg, cached = registry(spark).cached_by_patient()
+    try:
+        for frame in cached:
+            frame.count()
+        for name in ("patient_status", "patient_symptoms", "patient_dose_pairs", "patient_dose_counts"):
+            result = report.REPORTS[name](reg)
+            result.collect()
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            assert "InMemoryRelation" in plan and not re.search(r"hashpartitioning\(ssno.*ENSURE_REQUIREMENTS", plan), name
+            assert sorted(map(repr, result.collect())) == sorted(map(repr, report.REPORTS[name](registry(spark)).collect()))
+    finally:
+        for frame in cached:
+            frame.unpersist()
