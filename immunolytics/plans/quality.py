programme_report_run: null and length checks share one pass per table

Symptom: The load inside programme_report_run read each table once for its null checks and once more for its length checks.
Evidence: Over 2.6 million doses its constraint checks read 25,501,008 rows, with five scans each of doses, patients and diagnoses.
Fix: Both checks take their counts as scalar subqueries, which the optimizer merges into one aggregate per table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3635 -> 3240 s, shuffle 5.85 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 16.00 -> 15.92 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 17818 -> 13505 s, shuffle 37.51 -> 34.01 GB, spill 0.00 -> 0.00 GB, read 104.65 -> 103.92 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 3787 -> 3754 s, shuffle 5.61 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 15.50 -> 15.61 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,16 +144,23 @@ def _required_columns(table: str, df: DataFrame) -> list[str]:
     return cols
 
 
+def _summary_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
+    """The structs ``rows`` of aggregates over the whole of ``df``, one row each.
+
+    They are read as a scalar subquery: checks of one report that summarize the
+    same table are merged by the optimizer and share one pass over it.
+    """
+    return df.sparkSession.range(1).select(F.inline(df.agg(F.array(*rows)).scalar()))
+
+
 def not_null_detail(tables: Tables) -> DataFrame:
     """(tbl, col, n) for required columns with at least one NULL; one aggregate pass per table."""
     parts = []
     for t in TABLES:
         df = tables[t]
         cols = _required_columns(t, df)
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        parts.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(t).alias("tbl"), F.lit(c).alias("col"), F.col(c).alias("n")) for c in cols])).alias("x"))
-            .select("x.*"))
+        parts.append(_summary_rows(df, [F.struct(
+            F.lit(t).alias("tbl"), F.lit(c).alias("col"), F.count_if(F.col(c).isNull()).alias("n")) for c in cols]))
     return _union(parts).filter(F.col("n") > 0)
 
 
@@ -186,13 +193,9 @@ def length_detail(tables: Tables, limits: Mapping[str, Mapping[str, int]] = MAX_
                 if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)}
         if not cols:
             continue
-        aggs = []
-        for c, limit in cols.items():
-            aggs += [F.count_if(F.length(c) > limit).alias(f"{c}__n"), F.max(F.length(c)).alias(f"{c}__max")]
-        stats = df.agg(*aggs)
-        parts.append(stats.select(F.explode(F.array(*[
-            F.struct(F.lit(t).alias("tbl"), F.lit(c).alias("col"), F.col(f"{c}__n").alias("n"),
-                     F.col(f"{c}__max").cast("int").alias("max_len")) for c in cols])).alias("x")).select("x.*"))
+        parts.append(_summary_rows(df, [F.struct(
+            F.lit(t).alias("tbl"), F.lit(c).alias("col"), F.count_if(F.length(c) > limit).alias("n"),
+            F.max(F.length(c)).cast("int").alias("max_len")) for c, limit in cols.items()]))
     return _union(parts).filter(F.col("n") > 0)
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from immunolytics.plans import quality
+from immunolytics.registry import Registry
+from immunolytics.schema import TABLES
 from tests.fixture import hand_tables, registry
 
 D = dt.date.fromisoformat
@@ -60,3 +63,16 @@ def test_load_publishes_all_tables_when_clean(spark, tmp_path):
     # A rerun publishes a new attempt and leaves the earlier one as it was.
     assert quality.load_registry(registry(spark), target).count() == 0
     assert quality.published_tables(spark, target)["patient"].count() == 6
+
+
+def test_null_and_length_checks_of_one_report_share_a_pass_per_table(spark, odd):
+    reg = Registry.open(spark, odd)
+    tables, _ = quality.conform({t: reg[t] for t in TABLES})
+    both = quality.not_null_detail(tables).unionByName(quality.length_detail(tables), allowMissingColumns=True)
+    merged = re.findall(r"AS mergedValue#(\d+)", both._jdf.queryExecution().optimizedPlan().toString())
+    assert len(merged) == 2 * len(TABLES) and len(set(merged)) == len(TABLES)
+
+
+def test_null_and_length_checks_of_an_empty_table_find_nothing(spark):
+    reg = registry(spark, {**hand_tables(), "diagnosis": [], "patient": []})
+    assert quality.check_not_null(reg).collect() == quality.check_lengths(reg).collect() == []
