programme_report_run: take first doses and session types from shared frames

Symptom: Reports of one programme_report_run went back to the raw tables for first doses, and matched sessions to vaccine types anew for each report that needs them.
Evidence: After the load, the run read 17,759,858 rows and shuffled 366 MB over 2.6 million doses; cumulative_first_doses alone read all doses again and shuffled 38 MB.
Fix: First doses come from the dose days that the run keeps anyway, and sessions with their types, one row per session, are kept beside them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3635 -> 3240 s, shuffle 5.85 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 16.00 -> 15.92 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 17818 -> 13505 s, shuffle 37.51 -> 34.01 GB, spill 0.00 -> 0.00 GB, read 104.65 -> 103.92 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 3787 -> 3754 s, shuffle 5.61 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 15.50 -> 15.61 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -111,8 +111,7 @@ FROM (SELECT date, count(*) AS n FROM (SELECT DISTINCT date, ssno FROM vaccinate
 
 def cumulative_first_doses(reg: Registry) -> DataFrame:
     """Running total of people vaccinated at least once, counted on their earliest date."""
-    firsts = reg["vaccinated"].groupBy("ssno").agg(F.min("date").alias("date"))
-    daily = firsts.groupBy("date").agg(F.count("*").alias("n"))
+    daily = reg.first_dose_days().groupBy("date").agg(F.count("*").alias("n"))
     return running_total(daily, "date", "n", "total").select("date", "total")
 
 

@@ -74,6 +74,10 @@ class Registry:
         """Distinct (date, ssno): a patient's dose days, whatever the station."""
         return self._once("dose_days", lambda: self["vaccinated"].select("date", "ssno").distinct())
 
+    def first_dose_days(self) -> DataFrame:
+        """Each patient code with its earliest dose day."""
+        return self._once("first_dose_days", lambda: self["vaccinated"].groupBy("ssno").agg(F.min("date").alias("date")))
+
     def sessions(self) -> DataFrame:
         """Distinct (date, station, batchid) sessions, batchid possibly NULL."""
         return self._once("sessions", lambda: self["vaccination"].select("date", "station", "batchid").distinct())
@@ -124,15 +128,18 @@ class Registry:
         """A registry over the same tables for many analyses in a row, and its cached frames, to unpersist afterwards.
 
         Patients, doses and diagnoses are cached spread by patient code, so joins
-        and counts per patient do not shuffle them again.
+        and counts per patient do not shuffle them again. Sessions with their
+        vaccine types are cached too, one row per session.
         """
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         spread = {t: self[t].repartition(parts, "ssno") for t in ("patient", "diagnosis")}
         reg = Registry(self.spark, {**self._frames, **spread}, self._loader)
         reg._derived["doses"] = self["vaccinated"].select("date", "station", "ssno").repartition(parts, "ssno").distinct()
         reg._derived["dose_days"] = reg.doses().select("date", "ssno").distinct()
+        reg._derived["first_dose_days"] = reg.dose_days().groupBy("ssno").agg(F.min("date").alias("date"))
         reg._derived["typed_doses"] = reg.typed_doses().repartition(parts, "ssno")
-        cached = [reg["patient"], reg.doses(), reg.dose_days(), reg.typed_doses(), reg.diagnoses(), reg.session_dose_counts()]
+        cached = [reg["patient"], reg.doses(), reg.dose_days(), reg.session_types(), reg.typed_doses(), reg.diagnoses(),
+                  reg.session_dose_counts()]
         return reg, [frame.persist() for frame in cached]
 
     # SQL access -------------------------------------------------------------

@@ -59,3 +59,16 @@ def test_reports_per_patient_read_the_cached_frames_without_a_shuffle(spark):
     finally:
         for frame in cached:
             frame.unpersist()
+
+
+def test_reports_read_first_doses_and_session_types_from_the_cached_frames(spark, odd):
+    plain = Registry.open(spark, odd)
+    reg, cached = plain.cached_by_patient()
+    try:
+        for name in ("cumulative_first_doses", "doses_by_type"):
+            result = report.REPORTS[name](reg)
+            assert not re.search(r"(?<!InMemory)Relation \[", result._jdf.queryExecution().withCachedData().toString()), name
+            assert sorted(map(repr, result.collect())) == sorted(map(repr, report.REPORTS[name](plain).collect()))
+    finally:
+        for frame in cached:
+            frame.unpersist()
