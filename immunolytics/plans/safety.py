recall_suspect_batches: shuffle the typed doses once

Symptom: recall_suspect_batches shuffled 688 MB over 2.6 million doses, whose files take 40 MB.
Evidence: The doses were matched to their batches twice, once to count them and once to find cases; for the cases each dose was also copied into two spans of dates. The recall list then matched all doses a third time.
Fix: Counts and cases use the same doses, so their shuffles are reused. The diagnoses are copied into both spans instead of the doses, and the recall list matches only doses of sessions with a suspect batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1456 -> 919 s, shuffle 7.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.56 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 573 -> 573 MB; at 6 GB of input CPU 6305 -> 3665 s, shuffle 48.30 -> 23.16 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.36 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1349 -> 911 s, shuffle 7.17 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.56 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 573 -> 573 MB.

@@ -190,19 +190,21 @@ def followed_within(dose_days: DataFrame, diagnoses: DataFrame, days: int, carry
 
     ``carry`` names further columns of ``dose_days`` kept with each hit.
 
-    A range join made into an equi-join: diagnoses are bucketed by ``days``-long
-    spans of their date and each dose day looks only in the two spans its
+    A range join made into an equi-join: dose days are bucketed by ``days``-long
+    spans of their date and each diagnosis looks only in the two spans its
     window can touch, so a patient's rows are compared only within one window.
+    The diagnoses are the rows copied into both spans, as there are fewer of them.
     """
-    e = F.unix_date(F.col("date"))
     carry = list(carry)
-    starts = (dose_days.select("ssno", "date", *carry).distinct().withColumn("_e", e)
-              .withColumn("_b", F.explode(F.array_distinct(F.array(
-                  F.floor((F.col("_e") + 1) / days), F.floor((F.col("_e") + days) / days))))))
-    diag = (diagnoses.select("ssno", "symptom", F.unix_date("date").alias("_de"))
-            .withColumn("_b", F.floor(F.col("_de") / days)))
+    # A span that is never null adds no filter of its own below the join, so a query that uses the same dose days
+    # twice shuffles them once.
+    starts = (dose_days.select("ssno", "date", *carry).distinct()
+              .withColumn("_b", F.coalesce(F.floor(F.unix_date("date") / days), F.lit(0))))
+    day = F.unix_date("found")
+    diag = (diagnoses.select("ssno", "symptom", F.col("date").alias("found"))
+            .withColumn("_b", F.explode(F.array_distinct(F.array(F.floor((day - days) / days), F.floor((day - 1) / days))))))
     return (starts.join(diag, ["ssno", "_b"])
-            .filter((F.col("_de") >= F.col("_e") + 1) & (F.col("_de") <= F.col("_e") + days))
+            .filter((F.col("found") > F.col("date")) & (F.col("found") <= F.date_add("date", days)))
             .select("ssno", "date", *carry, "symptom").distinct())
 
 
