refresh_symptom_counts: leave out doses of people without a diagnosis first

Symptom: refresh_symptom_counts shuffled 638 MB over 2.6 million doses and 0.6 million diagnoses.
Evidence: All doses went through de-duplication, the match to their vaccine type and the count per patient, though only people with a diagnosis add to the counts.
Fix: Doses are first joined to the people with a diagnosis; the later steps see only what is left. Doses without a date or station are dropped up front, so that the new doses are read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2148 -> 1579 s, shuffle 6.73 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.84 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 621 -> 487 MB; at 6 GB of input CPU 9121 -> 6550 s, shuffle 43.15 -> 30.18 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 10.99 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 1555 -> 1570 s, shuffle 6.45 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.83 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 621 -> 487 MB.

@@ -122,9 +122,15 @@ def refresh_symptom_counts(reg: Registry, table: str, cutoff=DEFAULT_CUTOFF) ->
     after, and the rate per dose of the type.
     """
     early = F.col("entered_at") < F.lit(cutoff)
-    doses, found = reg["vaccinated"], reg["diagnosis"].withColumn("date", parse_date(F.col("date"))).filter("date IS NOT NULL")
-    old_doses, old_found = (f.filter(early).select(*c).distinct() for f, c in ((doses, ["date", "station", "ssno"]), (found, ["ssno", "symptom", "date"])))
-    new_doses = _new_only(doses.filter(~early).select("date", "station", "ssno").distinct(), old_doses)
+    given = reg["vaccinated"].filter("date IS NOT NULL AND station IS NOT NULL")
+    found = reg["diagnosis"].withColumn("date", parse_date(F.col("date"))).filter("date IS NOT NULL")
+
+    def doses_of(records: DataFrame, people: DataFrame) -> DataFrame:
+        """Distinct doses of people with a diagnosis in ``people``; the doses of all others add nothing to the counts."""
+        return records.join(people.select("ssno").distinct(), "ssno", "left_semi").select("date", "station", "ssno").distinct()
+
+    old_doses, old_found = doses_of(given.filter(early), found), found.filter(early).select("ssno", "symptom", "date").distinct()
+    new_doses = _new_only(doses_of(given.filter(~early), found), old_doses)
     new_found = _new_only(found.filter(~early).select("ssno", "symptom", "date").distinct(), old_found)
 
     def typed(frame: DataFrame) -> DataFrame:
@@ -132,7 +138,7 @@ def refresh_symptom_counts(reg: Registry, table: str, cutoff=DEFAULT_CUTOFF) ->
 
     write_load(later_diagnosis_counts(typed(old_doses), old_found), table, "initial")
     known = old_found.join(new_doses.select("ssno").distinct(), "ssno", "left_semi")
-    before = old_doses.join(new_found.select("ssno").distinct(), "ssno", "left_semi")
+    before = doses_of(given.filter(early), new_found)
     added = (later_diagnosis_counts(typed(new_doses), known.unionByName(new_found))
              .unionByName(later_diagnosis_counts(typed(before), new_found)).groupBy("type", "symptom").agg(F.sum("count").alias("count")))
     write_load(added, table, f"from-{cutoff:%Y%m%dT%H%M%S}")

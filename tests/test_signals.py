@@ -1,4 +1,4 @@
-"""Suspect batches with the people to recall."""
+"""Suspect batches with the people to recall, and symptom counts kept up to date."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import math
 
 import pytest
 
-from immunolytics.plans.safety import followed_within
-from immunolytics.plans.signals import recall_suspect_batches
+from immunolytics.plans import signals
+from immunolytics.plans.safety import followed_within, post_dose_symptom_counts
+from immunolytics.plans.signals import recall_suspect_batches, refresh_symptom_counts
 from immunolytics.registry import Registry
+from immunolytics.sources.sinks import write_load
 from tests.fixture import hand_tables, registry
 
 D, T = dt.date.fromisoformat, dt.datetime.fromisoformat
@@ -64,3 +66,17 @@ def test_looking_up_dose_days_adds_no_filter_to_them(spark, odd):
     doses = reg.typed_doses().filter("ssno IS NOT NULL").select("ssno", "date", "type").distinct()
     plan = followed_within(doses, reg.diagnoses(), 14, carry=["type"])._jdf.queryExecution().optimizedPlan().toString()
     assert "isnotnull(unix_date" not in plan and plan.count("Generate explode") == 1
+
+
+def test_refresh_reads_on_only_the_doses_of_people_with_a_diagnosis(spark, tmp_path, monkeypatch):
+    t = hand_tables()
+    late = T("2022-02-01 09:00:00")
+    t["vaccinated"] += [(D("2021-05-10"), "North", "P2", late), (D("2021-05-10"), "North", None, late),
+                        (D("2021-05-10"), "North", "P6", late), (D("2021-05-10"), "North", "P1", late)]
+    t["diagnosis"] += [("P2", "rash", "2021-06-01", late), (None, "rash", "2021-06-01", late), ("P4", "fever", "2021-05-11", late)]
+    loads = []
+    monkeypatch.setattr(signals, "write_load", lambda df, *args: (loads.append(df), write_load(df, *args)))
+    reg = registry(spark, t)
+    found = refresh_symptom_counts(reg, str(tmp_path / "counts")).collect()
+    assert {(r.type, r.symptom, r["count"]) for r in found} == {tuple(r) for r in post_dose_symptom_counts(reg).collect()}
+    assert all("Join LeftSemi" in df._jdf.queryExecution().optimizedPlan().toString() for df in loads)
